@@ -9,8 +9,10 @@ Three rules are used by the jobs:
 * :func:`month_first_datetime` - the loose-merge rule: month first, with an
   optional time of day.
 
-All three are built from regular expressions and ``try_make_timestamp_ntz`` so
-an impossible date (31/02) yields null instead of an error under ANSI mode.
+Each format is a regular-expression shape check followed by Spark's own
+``try_to_date`` / ``try_to_timestamp`` parser, which rejects impossible dates
+(31/02) with a null instead of an error. Two-digit years are expanded by
+rewriting the text before parsing, because Spark's ``yy`` always means 20yy.
 """
 
 from __future__ import annotations
@@ -23,95 +25,60 @@ from tickwright.functions.text import strip_ws
 # Two-digit years up to this value belong to the 2000s, later ones to the 1900s.
 TWO_DIGIT_YEAR_PIVOT = 25
 
-STRICT_DMY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-
-_TIME = r"(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?"
+STRICT_DMY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
 
 # Primary session-date formats, tried in this order; the whole value must match.
-# Each entry: (regex, group of day, group of month, group of year).
+# (shape, Spark pattern, whether the year has two digits)
 PRIMARY_DATE_FORMATS = [
-    ("d/m/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", 1, 2, 3),
-    ("d/m/yy", r"^(\d{1,2})/(\d{1,2})/(\d{2})$", 1, 2, 3),
-    ("yyyy-m-d", r"^(\d{4})-(\d{1,2})-(\d{1,2})$", 3, 2, 1),
-    ("d-m-yyyy", r"^(\d{1,2})-(\d{1,2})-(\d{4})$", 1, 2, 3),
-    ("d-m-yy", r"^(\d{1,2})-(\d{1,2})-(\d{2})$", 1, 2, 3),
+    (r"^\d{1,2}/\d{1,2}/\d{4}$", "d/M/yyyy", False),
+    (r"^\d{1,2}/\d{1,2}/\d{2}$", "d/M/yyyy", True),
+    (r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d", False),
+    (r"^\d{1,2}-\d{1,2}-\d{4}$", "d-M-yyyy", False),
+    (r"^\d{1,2}-\d{1,2}-\d{2}$", "d-M-yyyy", True),
 ]
 
-# Fallback formats, month first where ambiguous, each with an optional time of
-# day (" H:mm" or " H:mm:ss"). Entry: (name, regex, day group, month group, year group);
-# the time groups follow the date groups.
+# Fallback formats, month first where ambiguous, each optionally followed by a
+# space and H:mm or H:mm:ss. (shape, Spark pattern)
+_TIME_SHAPE = r"( \d{1,2}:\d{2}(:\d{2})?)?$"
+_TIME_PATTERN = "[ H:mm[:ss]]"
 FALLBACK_DATETIME_FORMATS = [
-    ("M/d/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})" + _TIME + "$", 2, 1, 3),
-    ("d/M/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})" + _TIME + "$", 1, 2, 3),
-    ("yyyy-M-d", r"^(\d{4})-(\d{1,2})-(\d{1,2})" + _TIME + "$", 3, 2, 1),
-    ("yyyy/M/d", r"^(\d{4})/(\d{1,2})/(\d{1,2})" + _TIME + "$", 3, 2, 1),
-    ("yyyyMMdd", r"^(\d{4})(\d{2})(\d{2})" + _TIME + "$", 3, 2, 1),
+    (r"^\d{1,2}/\d{1,2}/\d{4}" + _TIME_SHAPE, "M/d/yyyy" + _TIME_PATTERN),
+    (r"^\d{1,2}/\d{1,2}/\d{4}" + _TIME_SHAPE, "d/M/yyyy" + _TIME_PATTERN),
+    (r"^\d{4}-\d{1,2}-\d{1,2}" + _TIME_SHAPE, "yyyy-M-d" + _TIME_PATTERN),
+    (r"^\d{4}/\d{1,2}/\d{1,2}" + _TIME_SHAPE, "yyyy/M/d" + _TIME_PATTERN),
+    (r"^\d{8}" + _TIME_SHAPE, "yyyyMMdd" + _TIME_PATTERN),
 ]
 
 
-def _group(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx)
-
-
-def _int(col: Column) -> Column:
-    return F.when(col == "", F.lit(None)).otherwise(col).try_cast("int")
-
-
-def _make(year: Column, month: Column, day: Column, hour=None, minute=None, second=None) -> Column:
-    """A timestamp_ntz from integer parts, or null when they form no real date-time."""
-    zero = F.lit(0)
-    hour = zero if hour is None else F.coalesce(hour, zero)
-    minute = zero if minute is None else F.coalesce(minute, zero)
-    second = zero if second is None else F.coalesce(second, zero)
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(16,6)"))
-    return F.when(year >= 1, ts)
-
-
 def strict_dmy_date(col: Column) -> Column:
     """Date of a ``d/m/yyyy`` value (1-2 digit day and month, 4-digit year), else null.
 
     No white space is tolerated: ``4/3/2019`` is 2019-03-04, while ``31/02/2019``,
     ``2019-03-04`` and ``N/A`` are null.
     """
-    ts = _make(
-        _int(_group(col, STRICT_DMY_PATTERN, 3)),
-        _int(_group(col, STRICT_DMY_PATTERN, 2)),
-        _int(_group(col, STRICT_DMY_PATTERN, 1)),
-    )
-    return F.when(col.rlike(STRICT_DMY_PATTERN), ts.cast("date"))
+    return F.when(col.rlike(STRICT_DMY_PATTERN), F.try_to_date(col, "d/M/yyyy"))
 
 
-def _expand_two_digit_year(year_text: Column) -> Column:
-    year = _int(year_text)
-    return F.when(F.length(year_text) == 2, F.when(year <= TWO_DIGIT_YEAR_PIVOT, year + 2000).otherwise(year + 1900)).otherwise(year)
+def _expand_two_digit_year(text: Column) -> Column:
+    """Rewrite a trailing two-digit year as four digits with the pivot."""
+    yy = F.substring(text, -2, 2)
+    century = F.when(yy <= F.lit(f"{TWO_DIGIT_YEAR_PIVOT:02d}"), F.lit("20")).otherwise(F.lit("19"))
+    return F.concat(F.substring(text, 1, F.length(text) - 2), century, yy)
 
 
 def _primary_candidates(text: Column) -> list[Column]:
     out = []
-    for _name, pattern, d, m, y in PRIMARY_DATE_FORMATS:
-        ts = _make(
-            _expand_two_digit_year(_group(text, pattern, y)),
-            _int(_group(text, pattern, m)),
-            _int(_group(text, pattern, d)),
-        )
-        out.append(F.when(text.rlike(pattern), ts))
+    for shape, pattern, two_digit in PRIMARY_DATE_FORMATS:
+        value = _expand_two_digit_year(text) if two_digit else text
+        out.append(F.when(text.rlike(shape), F.try_to_date(value, pattern)))
     return out
 
 
 def _fallback_candidates(text: Column) -> list[Column]:
-    out = []
-    for _name, pattern, d, m, y in FALLBACK_DATETIME_FORMATS:
-        hour, minute, second = (_int(_group(text, pattern, i)) for i in (4, 5, 6))
-        ts = _make(
-            _int(_group(text, pattern, y)),
-            _int(_group(text, pattern, m)),
-            _int(_group(text, pattern, d)),
-            hour,
-            minute,
-            second,
-        )
-        out.append(F.when(text.rlike(pattern), ts))
-    return out
+    return [
+        F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz"))
+        for shape, pattern in FALLBACK_DATETIME_FORMATS
+    ]
 
 
 def session_date(col: Column) -> Column:
@@ -123,10 +90,28 @@ def session_date(col: Column) -> Column:
     ``05/01/2022 00:00:00`` 2022-05-01.
     """
     text = strip_ws(col)
-    return F.coalesce(*_primary_candidates(text), *_fallback_candidates(text)).cast("date")
+    fallback = [c.cast("date") for c in _fallback_candidates(text)]
+    return F.coalesce(*_primary_candidates(text), *fallback)
 
 
 def month_first_datetime(col: Column) -> Column:
     """Parse with the fallback list only (month first); returns timestamp_ntz or null."""
     text = strip_ws(col)
     return F.coalesce(*_fallback_candidates(text))
+
+
+def slash_session_date(col: Column) -> Column:
+    """:func:`session_date` for values already shaped ``d/m/`` plus 2 to 4 digits.
+
+    For such values only three formats of the full rule can match: d/m/yyyy,
+    d/m/yy (with the pivot) and the month-first fallback M/d/yyyy; the others
+    need a dash, a time, a leading year or eight digits. This smaller expression
+    gives the same result for text-bulletin dates.
+    """
+    four = col.rlike(r"/\d{4}$")
+    two = col.rlike(r"/\d{1,2}/\d{2}$")
+    return F.coalesce(
+        F.when(four, F.try_to_date(col, "d/M/yyyy")),
+        F.when(two, F.try_to_date(_expand_two_digit_year(col), "d/M/yyyy")),
+        F.when(four, F.try_to_date(col, "M/d/yyyy")),
+    )

@@ -8,7 +8,7 @@ suffixes such as ``1d`` and the words ``NaN`` and ``Infinity``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.text import strip_ws
@@ -22,12 +22,13 @@ PLAIN_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 TEXT_NULL_TOKENS = ["0", "0.000", "0,000", "N/A", "NULL"]
 
 _BIGINT_LIMIT = 9.223372036854775e18
+_DOUBLE_MAX = 1.7976931348623157e308
 
 
 def plain_number(text: Column) -> Column:
     """Double of a plain decimal text, null for anything else or a non-finite result."""
     value = F.when(text.rlike(PLAIN_NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) <= F.lit(float("1.7976931348623157e308")), value)
+    return F.when(F.abs(value) <= F.lit(_DOUBLE_MAX), value)
 
 
 def truncate_to_long(value: Column) -> Column:
@@ -59,3 +60,37 @@ def csv_float(cell: Column) -> Column:
 def csv_int(cell: Column) -> Column:
     """CSV integer rule: the float rule truncated toward zero, else 0."""
     return truncate_to_long(csv_float(cell))
+
+
+def with_numbers(df: DataFrame, specs: list[tuple[str, str, str, str]], keep: list[str]) -> DataFrame:
+    """Convert several text columns to numbers in three small projections.
+
+    ``specs`` holds (output name, source column, rule, kind) with rule ``text``
+    or ``csv`` and kind ``float`` or ``int``. Staging keeps each intermediate
+    value a single column, so generated code stays small however many columns
+    are converted.
+    """
+    cleaned = []
+    for name, src, rule, _kind in specs:
+        s = F.col(src)
+        if rule == "text":
+            c = F.when(~_is_text_null(s), F.translate(s, ",", "."))
+        else:
+            c = strip_ws(s)
+        cleaned.append(c.alias(f"_s_{name}"))
+    df = df.select(*keep, *cleaned)
+    df = df.select(
+        *keep,
+        *[
+            F.when(F.col(f"_s_{n}").rlike(PLAIN_NUMBER_PATTERN), F.col(f"_s_{n}").try_cast("double")).alias(f"_v_{n}")
+            for n, _src, _rule, _kind in specs
+        ],
+    )
+    out = []
+    for name, _src, _rule, kind in specs:
+        v = F.col(f"_v_{name}")
+        if kind == "float":
+            out.append(F.when(F.abs(v) <= F.lit(_DOUBLE_MAX), v).alias(name))
+        else:
+            out.append(truncate_to_long(v).alias(name))
+    return df.select(*keep, *out)

@@ -25,8 +25,14 @@ def strip_ws(col: Column) -> Column:
 
 
 def split_ws(col: Column) -> Column:
-    """Split on runs of Unicode white space (the caller strips the ends first)."""
-    return F.split(col, WHITESPACE_CLASS + "+")
+    """Split on runs of Unicode white space, dropping empty pieces.
+
+    Every white-space character is first mapped to a plain space (a character
+    table lookup), so the split is a single-character split that compiles no
+    regular expression per row.
+    """
+    spaced = F.translate(col, WHITESPACE, " " * len(WHITESPACE))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def decode_utf8_lenient(raw: Column) -> Column:

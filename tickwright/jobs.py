@@ -260,3 +260,133 @@ def approx_distinct_codes_per_year(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_frequent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.frequent_keys(_quotes(spark, data_dir), "CODE")
+
+
+# ------------------------------------------------------------- source archive
+
+
+def _archive(spark: SparkSession, data_dir: str):
+    return tables.archive_files(spark, data_dir), tables.archive_lines(spark, data_dir)
+
+
+def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickwright.sources import archive
+
+    files, _ = _archive(spark, data_dir)
+    return archive.route_sources(files)
+
+
+def _extraction(spark: SparkSession, data_dir: str):
+    from tickwright.plans import consolidate as plan
+
+    files, lines = _archive(spark, data_dir)
+    from tickwright.sources import archive
+
+    routes = archive.route_sources(files)
+    return plan.extract_archive(routes, lines)
+
+
+def list_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed .txt and .csv files; fails when there is none."""
+    from tickwright.sources import archive
+
+    files, _ = _archive(spark, data_dir)
+    return archive.require_sources(archive.list_sources(files))
+
+
+def route_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _routes(spark, data_dir)
+
+
+def decode_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _extraction(spark, data_dir).decoded.select("file_path", "line_no", "text")
+
+
+def filter_data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _extraction(spark, data_dir).data_lines
+
+
+def extract_legacy_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickwright.operators import text_quotes
+
+    return text_quotes.extract_legacy_quotes(_extraction(spark, data_dir).data_lines)
+
+
+def extract_revised_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickwright.operators import text_quotes
+
+    return text_quotes.extract_revised_quotes(_extraction(spark, data_dir).data_lines)
+
+
+def detect_file_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _extraction(spark, data_dir).dialects.select("file_path", "encoding", "separator", "header", "columns")
+
+
+def map_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickwright.operators import delimited
+
+    return delimited.map_csv_headers(_extraction(spark, data_dir).dialects)
+
+
+def extract_csv_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _extraction(spark, data_dir).csv_quotes
+
+
+def parse_text_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickwright.operators import text_quotes
+
+    return text_quotes.parse_text_numbers(_extraction(spark, data_dir).decoded)
+
+
+def coerce_csv_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickwright.operators import delimited
+
+    ex = _extraction(spark, data_dir)
+    return delimited.coerce_csv_numbers(ex.csv_lines, ex.csv_plans)
+
+
+def normalize_session_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct stored session text with its normalized date."""
+    from tickwright.functions.dates import session_date
+
+    raw = _quotes(spark, data_dir).select(F.col("SEANCE").alias("raw")).distinct()
+    return raw.select("raw", session_date(F.col("raw")).alias("seance"))
+
+
+def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickwright.operators import ingest
+
+    ex = _extraction(spark, data_dir)
+    return ingest.ingest_ledger(ex.routes, ex.line_counts(), ex.extracted(), ex.csv_plans)
+
+
+def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickwright.plans import consolidate as plan
+
+    files, lines = _archive(spark, data_dir)
+    return plan.consolidate(spark, files, lines, write_export=False).audit
+
+
+def consolidate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validated, de-duplicated, sorted quote table (also written as CSV)."""
+    from tickwright.plans import consolidate as plan
+
+    files, lines = _archive(spark, data_dir)
+    return plan.consolidate(spark, files, lines).quotes
+
+
+def consolidate_archive_unvalidated(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickwright.plans import consolidate as plan
+
+    files, lines = _archive(spark, data_dir)
+    return plan.consolidate(spark, files, lines, validate=False).quotes
+
+
+def export_consolidated_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the consolidated table as CSV and return it as read back."""
+    from tickwright.plans import consolidate as plan
+    from tickwright.sources.csv_sink import read_csv
+
+    files, lines = _archive(spark, data_dir)
+    result = plan.consolidate(spark, files, lines)
+    return read_csv(spark, result.csv_path)

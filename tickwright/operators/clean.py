@@ -115,9 +115,18 @@ def slice_year(rows: DataFrame, year: int) -> DataFrame:
     return rows.where(F.col("ANNEE") == F.lit(year))
 
 
+def session_day(quotes: DataFrame) -> Column:
+    """SEANCE as a date: itself when already typed, else by the strict day/month/year rule."""
+    from pyspark.sql import types as T
+
+    if isinstance(quotes.schema["SEANCE"].dataType, T.DateType):
+        return F.col("SEANCE")
+    return strict_dmy_date(F.col("SEANCE"))
+
+
 def history_sort_keys(quotes: DataFrame) -> list[Column]:
     """Real date, then name by code point, then the other columns in table order; nulls last."""
-    keys = [strict_dmy_date(F.col("SEANCE")).asc_nulls_last(), F.col("VALEUR").asc_nulls_last()]
+    keys = [session_day(quotes).asc_nulls_last(), F.col("VALEUR").asc_nulls_last()]
     keys += [F.col(c).asc_nulls_last() for c in quotes.columns if c != "VALEUR"]
     return keys
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tickwright.functions.dates import strict_dmy_date
 from tickwright.schema import ANALYSIS_COLUMNS
 
 
@@ -42,7 +41,9 @@ def price_quality(quotes: DataFrame) -> DataFrame:
 
 
 def _valid(quotes: DataFrame) -> DataFrame:
-    return quotes.withColumn("_date", strict_dmy_date(F.col("SEANCE")))
+    from tickwright.operators.clean import session_day
+
+    return quotes.withColumn("_date", session_day(quotes))
 
 
 def date_validity(quotes: DataFrame) -> DataFrame:

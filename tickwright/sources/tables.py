@@ -21,9 +21,21 @@ def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "archive_files").select("file_path", "modified_at")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give an under-split scan at least one partition per core.
+
+    A large table scan already has many splits and is left alone; a table stored
+    as a few big row groups would otherwise be parsed by a few tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every physical line of the archive's files (file_path, line_no, raw bytes)."""
-    return read_table(spark, data_dir, "archive_lines").select("file_path", "line_no", "raw")
+    return spread(read_table(spark, data_dir, "archive_lines").select("file_path", "line_no", "raw"))
 
 
 def daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
