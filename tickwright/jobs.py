@@ -390,3 +390,29 @@ def export_consolidated_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     files, lines = _archive(spark, data_dir)
     result = plan.consolidate(spark, files, lines)
     return read_csv(spark, result.csv_path)
+
+
+# ---------------------------------------------------------------- loose merge
+
+
+def detect_loose_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickwright.operators import loose
+
+    return loose.detect_loose_key_columns(_extraction(spark, data_dir).all_dialects).select(
+        "file_path", "date_column", "name_column", "accepted"
+    )
+
+
+def loose_session_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickwright.operators import loose
+
+    ex = _extraction(spark, data_dir)
+    return loose.loose_session_dates(ex.lines, ex.all_dialects)
+
+
+def merge_loose_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loose merge of every delimited file, sorted by repaired date."""
+    from tickwright.operators import loose
+
+    ex = _extraction(spark, data_dir)
+    return loose.merge_loose_exports(ex.lines, ex.all_dialects)

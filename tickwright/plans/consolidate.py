@@ -71,6 +71,12 @@ class ArchiveExtraction:
     def dialects(self) -> DataFrame:
         return delimited.detect_file_dialects(self.csv_lines)
 
+    @cached_property
+    def all_dialects(self) -> DataFrame:
+        """Dialects of every source file, text files read as delimited too."""
+        tagged = archive.routed_lines(self.routes, self.lines).select("file_path", "line_no", "raw")
+        return delimited.detect_file_dialects(tagged)
+
     @cached_property
     def csv_plans(self) -> DataFrame:
         return delimited.csv_file_plans(self.dialects)
