@@ -416,3 +416,65 @@ def merge_loose_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ex = _extraction(spark, data_dir)
     return loose.merge_loose_exports(ex.lines, ex.all_dialects)
+
+
+# ------------------------------------------------- incremental and streaming
+
+
+def consolidate_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One incremental run over the current listing into a fresh state folder."""
+    from tickwright.session import new_run_dir
+    from tickwright.streaming import incremental
+
+    files, lines = _archive(spark, data_dir)
+    return incremental.consolidate_new_files(spark, files, lines, new_run_dir(spark, "incremental"))
+
+
+def stream_consolidate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the archive lines to completion, then return the consolidated table."""
+    from tickwright.schema import ARCHIVE_LINES_SCHEMA
+    from tickwright.session import new_run_dir
+    from tickwright.streaming import archive_stream
+    from tickwright.streaming.sources import stream_table
+
+    state = new_run_dir(spark, "line-stream")
+    files, _ = _archive(spark, data_dir)
+    archive_stream.run_line_stream(spark, stream_table(spark, data_dir, "archive_lines", ARCHIVE_LINES_SCHEMA), files, state)
+    return archive_stream.streamed_quotes(spark, state)
+
+
+def stream_ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the archive lines to completion, then return the per-file ledger."""
+    from tickwright.schema import ARCHIVE_LINES_SCHEMA
+    from tickwright.session import new_run_dir
+    from tickwright.streaming import archive_stream
+    from tickwright.streaming.sources import stream_table
+
+    state = new_run_dir(spark, "ledger-stream")
+    files, _ = _archive(spark, data_dir)
+    archive_stream.run_line_stream(spark, stream_table(spark, data_dir, "archive_lines", ARCHIVE_LINES_SCHEMA), files, state)
+    return archive_stream.streamed_ledger(spark, files, state)
+
+
+def stream_yearly_close_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the quote history to completion, then return the per-year statistics."""
+    from tickwright.schema import RAW_QUOTE_SCHEMA
+    from tickwright.session import new_run_dir
+    from tickwright.streaming import quotes_stream
+    from tickwright.streaming.sources import stream_table
+
+    state = new_run_dir(spark, "yearly-stream")
+    quotes_stream.run_yearly_close_stats(spark, stream_table(spark, data_dir, "daily_quotes", RAW_QUOTE_SCHEMA), state)
+    return quotes_stream.yearly_close_stats_result(spark, state)
+
+
+def stream_dedupe_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the quote history to completion, then return each distinct row once."""
+    from tickwright.schema import RAW_QUOTE_SCHEMA
+    from tickwright.session import new_run_dir
+    from tickwright.streaming import quotes_stream
+    from tickwright.streaming.sources import stream_table
+
+    state = new_run_dir(spark, "dedupe-stream")
+    quotes_stream.run_dedupe(spark, stream_table(spark, data_dir, "daily_quotes", RAW_QUOTE_SCHEMA), state)
+    return quotes_stream.dedupe_result(spark, state, RAW_QUOTE_SCHEMA)
