@@ -176,3 +176,80 @@ def preview_quotes(quotes: DataFrame, n: int = 3) -> DataFrame:
 def canonical(quotes: DataFrame) -> DataFrame:
     """Keep the eleven canonical columns in canonical order."""
     return quotes.select(*QUOTE_COLUMNS)
+
+
+# Reference SQL (DuckDB, over a view named daily_quotes) stating what the
+# cleaning jobs return; the tests compare the jobs with it.
+
+STRICT_DATE_SQL = (
+    r"CASE WHEN regexp_full_match(SEANCE, '\d{1,2}/\d{1,2}/\d{4}') "
+    r"THEN try_strptime(SEANCE, '%d/%m/%Y')::DATE END"
+)
+_WS_SQL = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _strip_sql(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')"
+
+
+LOAD_QUOTE_HISTORY_SQL = f"""
+SELECT {STRICT_DATE_SQL} AS SEANCE, GROUPE, CODE, VALEUR, OUVERTURE, CLOTURE, PLUS_BAS, PLUS_HAUT,
+       QUANTITE_NEGOCIEE, NB_TRANSACTION, CAPITAUX
+FROM daily_quotes
+"""
+
+SELECT_ANALYSIS_COLUMNS_SQL = "SELECT SEANCE, CODE, VALEUR, CLOTURE FROM daily_quotes"
+
+DROP_INVALID_DATES_SQL = f"SELECT * FROM ({LOAD_QUOTE_HISTORY_SQL}) WHERE SEANCE IS NOT NULL"
+
+DROP_PRICELESS_QUOTES_SQL = """
+SELECT * FROM daily_quotes
+WHERE coalesce(OUVERTURE, 0) <> 0 OR coalesce(CLOTURE, 0) <> 0
+   OR coalesce(PLUS_BAS, 0) <> 0 OR coalesce(PLUS_HAUT, 0) <> 0
+"""
+
+DROP_INCOMPLETE_QUOTES_SQL = "SELECT * FROM daily_quotes WHERE CODE IS NOT NULL AND VALEUR IS NOT NULL"
+
+TRIM_IDENTIFIERS_SQL = f"""
+SELECT SEANCE, {_strip_sql('GROUPE')} AS GROUPE, {_strip_sql('CODE')} AS CODE, {_strip_sql('VALEUR')} AS VALEUR,
+       OUVERTURE, CLOTURE, PLUS_BAS, PLUS_HAUT, QUANTITE_NEGOCIEE, NB_TRANSACTION, CAPITAUX
+FROM daily_quotes
+"""
+
+DEDUPE_QUOTES_SQL = "SELECT DISTINCT * FROM daily_quotes"
+
+VALIDATE_QUOTES_SQL = f"""
+SELECT SEANCE, {_strip_sql('GROUPE')} AS GROUPE, {_strip_sql('CODE')} AS CODE, {_strip_sql('VALEUR')} AS VALEUR,
+       OUVERTURE, CLOTURE, PLUS_BAS, PLUS_HAUT, QUANTITE_NEGOCIEE, NB_TRANSACTION, CAPITAUX
+FROM (SELECT DISTINCT * FROM daily_quotes WHERE CODE IS NOT NULL AND VALEUR IS NOT NULL)
+"""
+
+FILL_MISSING_VALUES_SQL = """
+SELECT coalesce(SEANCE, '0.0') AS SEANCE, coalesce(CODE, '0.0') AS CODE, coalesce(VALEUR, '0.0') AS VALEUR,
+       coalesce(CLOTURE, 0.0) AS CLOTURE
+FROM daily_quotes
+"""
+
+QUOTE_CALENDAR_SQL = f"""
+SELECT d AS SEANCE, CODE, VALEUR, CLOTURE, year(d)::INT AS ANNEE, month(d)::INT AS MOIS
+FROM (SELECT {STRICT_DATE_SQL.replace('SEANCE', 'f.SEANCE')} AS d, f.* EXCLUDE (SEANCE)
+      FROM ({FILL_MISSING_VALUES_SQL}) f)
+"""
+
+ANALYSIS_ROWS_SQL = f"""
+SELECT SEANCE, CODE, VALEUR, CLOTURE, ANNEE FROM ({QUOTE_CALENDAR_SQL}) WHERE SEANCE IS NOT NULL
+"""
+
+QUOTES_FOR_YEAR_SQL = f"SELECT * FROM ({ANALYSIS_ROWS_SQL}) WHERE ANNEE = 2019"
+
+SORT_QUOTES_SQL = f"""
+SELECT row_number() OVER (ORDER BY {STRICT_DATE_SQL} ASC NULLS LAST, VALEUR ASC NULLS LAST,
+         SEANCE, GROUPE, CODE, OUVERTURE, CLOTURE, PLUS_BAS, PLUS_HAUT, QUANTITE_NEGOCIEE, NB_TRANSACTION, CAPITAUX
+         NULLS LAST)::BIGINT AS position, *
+FROM daily_quotes
+"""
+
+PREVIEW_QUOTES_SQL = f"""
+SELECT position, SEANCE, coalesce(substring(VALEUR, 1, 30), 'N/A') AS VALEUR, CLOTURE, QUANTITE_NEGOCIEE
+FROM ({SORT_QUOTES_SQL}) WHERE position <= 3
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tickwright.operators.clean import STRICT_DATE_SQL
 from tickwright.schema import ANALYSIS_COLUMNS
 
 
@@ -122,3 +123,50 @@ def quality_report(quotes: DataFrame) -> DataFrame:
         *[F.col(n).cast("bigint") for n in ("null_seance", "null_code", "null_valeur", "null_cloture", "zero_closes")],
         (F.col("rows") - distinct_rows).cast("bigint").alias("repeated_rows"),
     )
+
+
+# Reference SQL (DuckDB, over a view named daily_quotes).
+
+NULL_PROFILE_SQL = """
+WITH c AS (
+  SELECT count(*) AS n, count_if(SEANCE IS NULL) AS s, count_if(CODE IS NULL) AS c,
+         count_if(VALEUR IS NULL) AS v, count_if(CLOTURE IS NULL) AS k
+  FROM daily_quotes)
+SELECT 'SEANCE' AS column_name, s AS nulls, CASE WHEN n > 0 THEN 100.0 * s / n ELSE 0 END AS null_pct, s AS nulls_after_fill FROM c
+UNION ALL SELECT 'CODE', c, CASE WHEN n > 0 THEN 100.0 * c / n ELSE 0 END, c FROM c
+UNION ALL SELECT 'VALEUR', v, CASE WHEN n > 0 THEN 100.0 * v / n ELSE 0 END, v FROM c
+UNION ALL SELECT 'CLOTURE', k, CASE WHEN n > 0 THEN 100.0 * k / n ELSE 0 END, 0 FROM c
+"""
+
+PRICE_QUALITY_SQL = "SELECT count_if(CLOTURE = 0) AS zero_closes, count_if(CLOTURE IS NULL) AS null_closes FROM daily_quotes"
+
+DATE_VALIDITY_SQL = f"""
+SELECT count(*) AS rows, count(d) AS valid_dates, count(*) - count(d) AS invalid_dates,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(d) / count(*) END AS pct_valid
+FROM (SELECT {STRICT_DATE_SQL} AS d FROM daily_quotes)
+"""
+
+DATASET_OVERVIEW_SQL = f"""
+SELECT min(d) AS first_date, max(d) AS last_date, count(DISTINCT d) AS trading_days,
+       count(DISTINCT VALEUR) AS companies, sum(QUANTITE_NEGOCIEE)::BIGINT AS total_volume,
+       sum(NB_TRANSACTION)::BIGINT AS total_trades
+FROM (SELECT {STRICT_DATE_SQL} AS d, * FROM daily_quotes)
+"""
+
+YEAR_DISTRIBUTION_SQL = f"""
+SELECT year(d)::INT AS year, count(*) AS rows, 100.0 * count(*) / sum(count(*)) OVER () AS pct_of_valid
+FROM (SELECT {STRICT_DATE_SQL} AS d FROM daily_quotes) WHERE d IS NOT NULL GROUP BY 1
+"""
+
+QUALITY_REPORT_SQL = f"""
+SELECT count(*) AS rows, count(d) AS valid_dates,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(d) / count(*) END AS pct_valid,
+       min(d) AS first_date, max(d) AS last_date, count(DISTINCT d) AS trading_days,
+       count(DISTINCT VALEUR) AS companies, sum(QUANTITE_NEGOCIEE)::BIGINT AS total_volume,
+       sum(NB_TRANSACTION)::BIGINT AS total_trades,
+       count_if(SEANCE IS NULL) AS null_seance, count_if(CODE IS NULL) AS null_code,
+       count_if(VALEUR IS NULL) AS null_valeur, count_if(CLOTURE IS NULL) AS null_cloture,
+       count_if(CLOTURE = 0) AS zero_closes,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM daily_quotes)) AS repeated_rows
+FROM (SELECT {STRICT_DATE_SQL} AS d, * FROM daily_quotes)
+"""

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tickwright.operators.clean import ANALYSIS_ROWS_SQL, STRICT_DATE_SQL
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -208,3 +210,108 @@ def years_present(analysis: DataFrame) -> DataFrame:
             "is_last": F.col("position") == F.count(F.lit(1)).over(Window.partitionBy()),
         }
     )
+
+
+# Reference SQL (DuckDB, over a view named daily_quotes).
+
+PROFILE_ROWS_SQL = "SELECT SEANCE, CODE, VALEUR, coalesce(CLOTURE, 0.0) AS CLOTURE FROM daily_quotes"
+
+
+def _round2_sql(x: str) -> str:
+    return f"round_even(({x}) * 100, 0) / 100"
+
+
+def _describe_sql(source: str, columns: list[str]) -> str:
+    stats = [
+        ("count", "count({c})::DOUBLE"),
+        ("mean", "avg({c})"),
+        ("std", "stddev_samp({c})"),
+        ("min", "min({c})::DOUBLE"),
+        ("25%", "quantile_cont({c}, 0.25)"),
+        ("50%", "quantile_cont({c}, 0.5)"),
+        ("75%", "quantile_cont({c}, 0.75)"),
+        ("max", "max({c})::DOUBLE"),
+    ]
+    parts = []
+    for label, expr in stats:
+        values = ", ".join(f"{_round2_sql(expr.format(c=c))} AS {c}" for c in columns)
+        parts.append(f"SELECT '{label}' AS statistic, {values} FROM ({source})")
+    return "\nUNION ALL ".join(parts)
+
+
+DESCRIBE_CLOSES_SQL = _describe_sql(PROFILE_ROWS_SQL, ["CLOTURE"])
+
+CLOSE_PRICE_SUMMARY_SQL = f"""
+SELECT avg(CLOTURE) AS mean, quantile_cont(CLOTURE, 0.5) AS median, stddev_samp(CLOTURE) AS std,
+       min(CLOTURE) AS min, max(CLOTURE) AS max
+FROM ({PROFILE_ROWS_SQL})
+"""
+
+
+def _top_by_mean_sql(source: str, key: str) -> str:
+    return f"""
+SELECT row_number() OVER (ORDER BY mean_close DESC, {key})::INT AS rank, {key}, mean_close
+FROM (SELECT {key}, avg(CLOTURE) AS mean_close FROM ({source}) WHERE {key} IS NOT NULL GROUP BY {key})
+ORDER BY rank LIMIT 10
+"""
+
+
+TOP_CODES_BY_MEAN_CLOSE_SQL = _top_by_mean_sql(PROFILE_ROWS_SQL, "CODE")
+TOP_NAMES_BY_MEAN_CLOSE_SQL = _top_by_mean_sql(PROFILE_ROWS_SQL, "VALEUR")
+
+YEARLY_CLOSE_RANGE_SQL = f"""
+SELECT year(d)::INT AS year, avg(CLOTURE) AS mean, min(CLOTURE) AS min, max(CLOTURE) AS max, count(*) AS count
+FROM (SELECT {STRICT_DATE_SQL} AS d, CLOTURE FROM ({PROFILE_ROWS_SQL}))
+WHERE d IS NOT NULL GROUP BY 1
+"""
+
+
+def _most_frequent_sql(source: str, key: str, k: int) -> str:
+    return f"""
+SELECT row_number() OVER (ORDER BY rows DESC, {key})::INT AS rank, {key}, rows
+FROM (SELECT {key}, count(*) AS rows FROM ({source}) WHERE {key} IS NOT NULL GROUP BY {key})
+ORDER BY rank LIMIT {k}
+"""
+
+
+MOST_FREQUENT_NAMES_SQL = _most_frequent_sql("SELECT * FROM daily_quotes", "VALEUR", 10)
+MOST_FREQUENT_CODES_SQL = _most_frequent_sql(ANALYSIS_ROWS_SQL, "CODE", 20)
+
+DESCRIBE_YEAR_COLUMNS_SQL = _describe_sql(
+    f"SELECT CLOTURE, ANNEE::DOUBLE AS ANNEE FROM ({ANALYSIS_ROWS_SQL})", ["CLOTURE", "ANNEE"]
+)
+
+YEARLY_CLOSE_STATS_SQL = f"""
+SELECT ANNEE, {_round2_sql('avg(CLOTURE)')} AS mean, {_round2_sql('quantile_cont(CLOTURE, 0.5)')} AS median,
+       {_round2_sql('stddev_samp(CLOTURE)')} AS std, {_round2_sql('min(CLOTURE)')} AS min,
+       {_round2_sql('max(CLOTURE)')} AS max, count(*) AS count
+FROM ({ANALYSIS_ROWS_SQL}) GROUP BY ANNEE
+"""
+
+YEARLY_MEAN_TREND_SQL = f"SELECT ANNEE, avg(CLOTURE) AS mean_close FROM ({ANALYSIS_ROWS_SQL}) GROUP BY ANNEE"
+
+MONTHLY_MEAN_TREND_SQL = f"""
+SELECT ANNEE, MOIS, mean_close, (count(*) OVER (PARTITION BY ANNEE))::INT AS months_in_year,
+       count(*) OVER (PARTITION BY ANNEE) > 1 AS sufficient
+FROM (SELECT ANNEE, month(SEANCE)::INT AS MOIS, avg(CLOTURE) AS mean_close
+      FROM ({ANALYSIS_ROWS_SQL}) GROUP BY 1, 2)
+"""
+
+YEARLY_SUMMARY_SQL = f"""
+SELECT ANNEE, count(*) AS observations, avg(CLOTURE) AS mean, quantile_cont(CLOTURE, 0.5) AS median,
+       stddev_samp(CLOTURE) AS std, min(CLOTURE) AS min, max(CLOTURE) AS max, count(DISTINCT CODE) AS distinct_codes
+FROM ({ANALYSIS_ROWS_SQL}) GROUP BY ANNEE
+"""
+
+TOP_CODES_BY_MEAN_CLOSE_PER_YEAR_SQL = f"""
+SELECT ANNEE, rank, CODE, mean_close FROM (
+  SELECT ANNEE, (row_number() OVER (PARTITION BY ANNEE ORDER BY mean_close DESC, CODE))::INT AS rank, CODE, mean_close
+  FROM (SELECT ANNEE, CODE, avg(CLOTURE) AS mean_close FROM ({ANALYSIS_ROWS_SQL}) GROUP BY 1, 2))
+WHERE rank <= 10
+"""
+
+YEARS_PRESENT_SQL = f"""
+SELECT ANNEE, (row_number() OVER (ORDER BY ANNEE))::INT AS position,
+       ANNEE = min(ANNEE) OVER () AS is_first, ANNEE = max(ANNEE) OVER () AS is_last
+FROM (SELECT DISTINCT ANNEE FROM ({ANALYSIS_ROWS_SQL}))
+"""

@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.dates import strict_dmy_date
 from tickwright.operators import clean, distribution, quality, stats
+from tickwright.operators.clean import STRICT_DATE_SQL
 from tickwright.sources.csv_sink import write_csv
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB, over a view named daily_quotes): the profile's export.
+PROFILE_EXPORT_SQL = f"SELECT {STRICT_DATE_SQL} AS SEANCE, CODE, VALEUR, coalesce(CLOTURE, 0.0) AS CLOTURE FROM daily_quotes"
+
 
 @dataclass
 class PriceProfile:

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.operators import clean, distribution, quality, stats
+from tickwright.operators.clean import ANALYSIS_ROWS_SQL
+from tickwright.operators.distribution import YEARLY_BOX_STATS_SQL
+from tickwright.operators.stats import TOP_CODES_BY_MEAN_CLOSE_PER_YEAR_SQL, YEARLY_SUMMARY_SQL
 from tickwright.sources.csv_sink import write_csv
 
 log = logging.getLogger(__name__)
@@ -87,3 +90,21 @@ def analyze_years(quotes: DataFrame, export_path: str | None = None) -> YearlyAn
         write_csv(rows, export_path)
         log.info("yearly export written to %s", export_path)
     return YearlyAnalysis(export=rows, reports=reports)
+
+
+# Reference SQL (DuckDB, over a view named daily_quotes).
+YEARLY_REPORT_SQL = f"""
+WITH a AS ({ANALYSIS_ROWS_SQL}),
+s AS ({YEARLY_SUMMARY_SQL}),
+m AS (SELECT ANNEE, count(DISTINCT month(SEANCE))::INT AS months FROM a GROUP BY ANNEE),
+t AS (SELECT ANNEE, CODE AS top_code, mean_close AS top_mean_close FROM ({TOP_CODES_BY_MEAN_CLOSE_PER_YEAR_SQL}) WHERE rank = 1),
+c AS (SELECT ANNEE, CODE AS busiest_code, rows AS busiest_rows FROM (
+        SELECT ANNEE, CODE, count(*) AS rows, row_number() OVER (PARTITION BY ANNEE ORDER BY count(*) DESC, CODE) AS r
+        FROM a GROUP BY ANNEE, CODE) WHERE r = 1),
+o AS (SELECT ANNEE, outliers FROM ({YEARLY_BOX_STATS_SQL}))
+SELECT ANNEE, observations, mean, median, std, min, max, distinct_codes, months, months > 1 AS sufficient,
+       top_code, top_mean_close, busiest_code, busiest_rows, outliers
+FROM s JOIN m USING (ANNEE) JOIN t USING (ANNEE) JOIN c USING (ANNEE) JOIN o USING (ANNEE)
+"""
+
+ANALYZE_YEARS_SQL = ANALYSIS_ROWS_SQL

@@ -60,3 +60,18 @@ def decode_archive_lines(routes: DataFrame, lines: DataFrame) -> DataFrame:
     tagged = routed_lines(text_routes, lines)
     text = strip_ws(decode_utf8_lenient(F.col("raw")))
     return tagged.select("file_path", "line_no", "layout", text.alias("text")).where(F.col("text") != "")
+
+
+# Reference SQL (DuckDB, over a view named archive_files).
+ROUTE_SOURCES_SQL = r"""
+SELECT file_path, y AS year,
+       CASE WHEN lower(file_path) LIKE '%.csv' THEN 'csv' WHEN y BETWEEN 2018 AND 2021 THEN 'revised' ELSE 'legacy' END AS layout
+FROM (
+  SELECT file_path,
+         coalesce(list_max(list_transform(regexp_extract_all(lower(file_path), '20\d{2}'), lambda x: x::INT)),
+                  CASE WHEN two <= 25 THEN 2000 + two WHEN two IS NOT NULL THEN 1900 + two END)::INT AS y
+  FROM (
+    SELECT file_path,
+           nullif(regexp_extract(regexp_extract(file_path, '[^/]*$'), '(^|[^0-9])([0-9]{2})([^0-9]|$)', 2), '')::INT AS two
+    FROM archive_files WHERE suffix(file_path, '.txt') OR suffix(file_path, '.csv')))
+"""
