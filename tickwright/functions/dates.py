@@ -25,15 +25,15 @@ from tickwright.functions.text import strip_ws
 # Two-digit years up to this value belong to the 2000s, later ones to the 1900s.
 TWO_DIGIT_YEAR_PIVOT = 25
 
-STRICT_DMY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
+STRICT_DMY_PATTERN = r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}$"
 
 # Primary session-date formats, tried in this order; the whole value must match.
 # (shape, Spark pattern, whether the year has two digits)
 PRIMARY_DATE_FORMATS = [
-    (r"^\d{1,2}/\d{1,2}/\d{4}$", "d/M/yyyy", False),
+    (r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}$", "d/M/yyyy", False),
     (r"^\d{1,2}/\d{1,2}/\d{2}$", "d/M/yyyy", True),
-    (r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d", False),
-    (r"^\d{1,2}-\d{1,2}-\d{4}$", "d-M-yyyy", False),
+    (r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d", False),
+    (r"^\d{1,2}-\d{1,2}-(?!0000)\d{4}$", "d-M-yyyy", False),
     (r"^\d{1,2}-\d{1,2}-\d{2}$", "d-M-yyyy", True),
 ]
 
@@ -42,11 +42,11 @@ PRIMARY_DATE_FORMATS = [
 _TIME_SHAPE = r"( \d{1,2}:\d{2}(:\d{2})?)?$"
 _TIME_PATTERN = "[ H:mm[:ss]]"
 FALLBACK_DATETIME_FORMATS = [
-    (r"^\d{1,2}/\d{1,2}/\d{4}" + _TIME_SHAPE, "M/d/yyyy" + _TIME_PATTERN),
-    (r"^\d{1,2}/\d{1,2}/\d{4}" + _TIME_SHAPE, "d/M/yyyy" + _TIME_PATTERN),
-    (r"^\d{4}-\d{1,2}-\d{1,2}" + _TIME_SHAPE, "yyyy-M-d" + _TIME_PATTERN),
-    (r"^\d{4}/\d{1,2}/\d{1,2}" + _TIME_SHAPE, "yyyy/M/d" + _TIME_PATTERN),
-    (r"^\d{8}" + _TIME_SHAPE, "yyyyMMdd" + _TIME_PATTERN),
+    (r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}" + _TIME_SHAPE, "M/d/yyyy" + _TIME_PATTERN),
+    (r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}" + _TIME_SHAPE, "d/M/yyyy" + _TIME_PATTERN),
+    (r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}" + _TIME_SHAPE, "yyyy-M-d" + _TIME_PATTERN),
+    (r"^(?!0000)\d{4}/\d{1,2}/\d{1,2}" + _TIME_SHAPE, "yyyy/M/d" + _TIME_PATTERN),
+    (r"^(?!0000)\d{8}" + _TIME_SHAPE, "yyyyMMdd" + _TIME_PATTERN),
 ]
 
 
@@ -108,7 +108,7 @@ def slash_session_date(col: Column) -> Column:
     need a dash, a time, a leading year or eight digits. This smaller expression
     gives the same result for text-bulletin dates.
     """
-    four = col.rlike(r"/\d{4}$")
+    four = col.rlike(r"/(?!0000)\d{4}$")
     two = col.rlike(r"/\d{1,2}/\d{2}$")
     return F.coalesce(
         F.when(four, F.try_to_date(col, "d/M/yyyy")),

@@ -74,13 +74,14 @@ def filter_data_lines(decoded: DataFrame) -> DataFrame:
 def _line_pattern(number_token: str, allow_empty_name: bool) -> str:
     """One regular expression over a whitespace-normalized line (single spaces).
 
-    Group 1 is the name (with a trailing space), group 2 the first measure. The
-    lazy name quantifier finds the first numeric token from the third on that is
-    followed by six more tokens; when the first numeric token lacks them, every
-    later one lacks them too, so the line has no match, exactly as the rule says.
+    Name tokens are the tokens after the code that are not numeric, so the
+    name ends at the first numeric token from the third on; that token must be
+    followed by six more tokens. The revised layout also needs a non-empty name.
     """
-    name = r"((?:[^ ]+ )*?)" if allow_empty_name else r"((?:[^ ]+ )+?)"
-    return rf"^[^ ]+ [^ ]+ {name}({number_token[1:-1]})(?: [^ ]+){{6}}(?: |$)"
+    number = number_token[1:-1]
+    word = rf"(?!(?:{number})(?: |$))[^ ]+ "
+    name = rf"((?:{word})*)" if allow_empty_name else rf"((?:{word})+)"
+    return rf"^[^ ]+ [^ ]+ {name}({number})(?: [^ ]+){{6}}(?: |$)"
 
 
 LEGACY_LINE_PATTERN = _line_pattern(LEGACY_NUMBER_TOKEN, allow_empty_name=True)
