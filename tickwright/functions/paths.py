@@ -26,12 +26,11 @@ def is_source_path(path: Column) -> Column:
 
 def path_year(path: Column) -> Column:
     """The year a path names (largest 20xx match, else a two-digit run in the name)."""
-    four = F.array_max(
-        F.transform(F.regexp_extract_all(F.lower(path), F.lit(PATH_YEAR_PATTERN), 0), lambda s: s.cast("int"))
-    )
+    # Every match has four digits, so the text maximum is the numeric one.
+    four = F.array_max(F.regexp_extract_all(F.lower(path), F.lit(PATH_YEAR_PATTERN), 0)).cast("int")
     name = F.regexp_extract(path, r"([^/]*)$", 1)
     two_text = F.regexp_extract(name, NAME_TWO_DIGIT_PATTERN, 1)
-    two = F.when(two_text != "", two_text.cast("int"))
+    two = F.when(two_text != "", two_text).cast("int")
     two_year = F.when(two <= TWO_DIGIT_YEAR_PIVOT, two + 2000).otherwise(two + 1900)
     return F.coalesce(four, two_year).cast("int")
 

@@ -342,7 +342,7 @@ def coerce_csv_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickwright.operators import delimited
 
     ex = _extraction(spark, data_dir)
-    return delimited.coerce_csv_numbers(ex.csv_lines, ex.csv_plans)
+    return delimited.coerce_csv_numbers(ex.csv_lines, ex.csv_plans, ex.small)
 
 
 def normalize_session_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,7 +407,7 @@ def loose_session_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickwright.operators import loose
 
     ex = _extraction(spark, data_dir)
-    return loose.loose_session_dates(ex.lines, ex.all_dialects)
+    return loose.loose_session_dates(ex.lines, ex.all_dialects, ex.small)
 
 
 def merge_loose_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,7 +415,7 @@ def merge_loose_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickwright.operators import loose
 
     ex = _extraction(spark, data_dir)
-    return loose.merge_loose_exports(ex.lines, ex.all_dialects)
+    return loose.merge_loose_exports(ex.lines, ex.all_dialects, ex.small)
 
 
 # ------------------------------------------------- incremental and streaming

@@ -18,7 +18,7 @@ from tickwright.functions.headers import clean_header, header_target
 from tickwright.functions.numbers import csv_float, csv_int, with_numbers
 from tickwright.functions.text import decode_as, drop_bom, is_valid_utf8, strip_trailing_cr
 from tickwright.schema import COUNT_COLUMNS, FLOAT_COLUMNS, LAYOUT_CSV, QUOTE_COLUMNS, TEXT_COLUMNS
-from tickwright.session import broadcast_if_small
+from tickwright.session import broadcast_if, broadcast_if_small, with_columns_once
 
 # Separators tried in this order; the first that splits the header in two or more wins.
 SEPARATORS = [";", ",", "\t"]
@@ -168,23 +168,21 @@ def null_cell(cell: Column) -> Column:
     return F.when(~cell.isin(CSV_NULL_CELLS), cell)
 
 
-def split_data_lines(csv_lines: DataFrame, plans: DataFrame) -> DataFrame:
+def split_data_lines(csv_lines: DataFrame, plans: DataFrame, small: bool | None = None) -> DataFrame:
     """Data lines (after the header) of files that did not fail, split into cells.
 
     Lines with more fields than the header are dropped; missing trailing fields
     read as null.
     """
     ok = plans.where(F.col("failure").isNull())
-    joined = csv_lines.join(broadcast_if_small(ok), "file_path", "inner").where(
+    side = broadcast_if_small(ok) if small is None else broadcast_if(ok, small)
+    joined = csv_lines.join(side, "file_path", "inner").where(
         F.col("line_no") > F.col("header_line_no")
     )
     text = strip_trailing_cr(decode_as(F.col("raw"), F.col("encoding")))
     cells = split_by(text, F.col("separator"), raw=True)
-    return (
-        joined.select("*", cells.alias("_cells"))
-        .drop("raw")
-        .where(F.size("_cells") <= F.col("columns"))
-    )
+    split = with_columns_once(joined, {"_cells": cells}).drop("raw")
+    return split.where(F.size("_cells") <= F.col("columns"))
 
 
 def _cell(col: str) -> Column:
@@ -192,15 +190,15 @@ def _cell(col: str) -> Column:
     return unquote(F.when(pos.isNotNull(), F.get(F.col("_cells"), pos - 1)))
 
 
-def extract_csv_quotes(csv_lines: DataFrame, plans: DataFrame) -> DataFrame:
+def extract_csv_quotes(csv_lines: DataFrame, plans: DataFrame, small: bool | None = None) -> DataFrame:
     """Typed canonical quotes of the CSV exports; rows without a valid date dropped."""
-    split = split_data_lines(csv_lines, plans)
+    split = split_data_lines(csv_lines, plans, small)
     cells = split.select(
         "file_path",
         "line_no",
         *[null_cell(_cell(c)).alias(f"_c_{c}") for c in QUOTE_COLUMNS],
     )
-    dated = cells.select("*", session_date(F.col("_c_SEANCE")).alias("SEANCE")).where(F.col("SEANCE").isNotNull())
+    dated = with_columns_once(cells, {"SEANCE": session_date(F.col("_c_SEANCE"))}).where(F.col("SEANCE").isNotNull())
     specs = [(c, f"_c_{c}", "csv", "int" if c in COUNT_COLUMNS else "float") for c in (*FLOAT_COLUMNS, *COUNT_COLUMNS)]
     typed = with_numbers(
         dated.select("file_path", "line_no", "SEANCE", *[F.col(f"_c_{c}").alias(c) for c in TEXT_COLUMNS], *[f"_c_{c}" for c in (*FLOAT_COLUMNS, *COUNT_COLUMNS)]),
@@ -210,9 +208,9 @@ def extract_csv_quotes(csv_lines: DataFrame, plans: DataFrame) -> DataFrame:
     return typed.select("file_path", "line_no", *QUOTE_COLUMNS)
 
 
-def coerce_csv_numbers(csv_lines: DataFrame, plans: DataFrame) -> DataFrame:
+def coerce_csv_numbers(csv_lines: DataFrame, plans: DataFrame, small: bool | None = None) -> DataFrame:
     """The CSV number rule applied to every distinct cell of the numeric columns."""
-    split = split_data_lines(csv_lines, plans)
+    split = split_data_lines(csv_lines, plans, small)
     numeric = [*FLOAT_COLUMNS, *COUNT_COLUMNS]
     cells = F.array(*[_cell(c) for c in numeric])
     values = split.select(F.explode(cells).alias("cell")).where(F.col("cell").isNotNull() & (F.col("cell") != ""))

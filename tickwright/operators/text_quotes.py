@@ -19,6 +19,7 @@ from tickwright.functions.dates import slash_session_date
 from tickwright.functions.numbers import text_float, text_int, with_numbers
 from tickwright.functions.text import split_ws
 from tickwright.operators.clean import has_any_price
+from tickwright.session import with_columns_once
 from tickwright.schema import LAYOUT_LEGACY, LAYOUT_REVISED, QUOTE_COLUMNS
 
 # Leading date of a data line: 1-2 digit day and month, then 4 digits or, failing
@@ -110,14 +111,14 @@ def parse_text_quotes(data_lines: DataFrame) -> DataFrame:
     pattern_match = F.when(is_legacy, F.regexp_extract(norm, LEGACY_LINE_PATTERN, 0)).otherwise(
         F.regexp_extract(norm, REVISED_LINE_PATTERN, 0)
     )
-    staged = staged.select(
-        "file_path",
-        "line_no",
-        "layout",
-        slash_session_date(F.col("date_text")).alias("SEANCE"),
-        F.split(norm, " ").alias("_tok"),
-        F.rtrim(pattern_match).alias("_match"),
-    )
+    staged = with_columns_once(
+        staged.select("file_path", "line_no", "layout", "date_text", "_norm"),
+        {
+            "SEANCE": slash_session_date(F.col("date_text")),
+            "_tok": F.split(norm, " "),
+            "_match": F.rtrim(pattern_match),
+        },
+    ).drop("date_text", "_norm")
     # The name is what the match holds between the code and the first measure.
     name_and_first = F.split(F.col("_match"), " ")
     staged = staged.where(

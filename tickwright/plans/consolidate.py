@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickwright.operators import clean, delimited, ingest, quality, stats, text_quotes
 from tickwright.schema import LAYOUT_CSV, QUOTE_COLUMNS
-from tickwright.session import new_run_dir
+from tickwright.session import MAX_BROADCAST_ROWS, new_run_dir
 from tickwright.sources import archive
 from tickwright.sources.csv_sink import write_csv
 
@@ -43,13 +43,16 @@ class ArchiveExtraction:
     """
 
     def __init__(self, routes: DataFrame, lines: DataFrame):
-        self.routes = routes
+        self.routes = routes.persist()
         self.lines = lines
+        # Every per-file side table is a subset of the routing table, so one
+        # count bounds them all.
+        self.small = self.routes.count() <= MAX_BROADCAST_ROWS
 
     @cached_property
     def line_profile(self) -> DataFrame:
         """Per routed file: its layout and number of lines (one aggregation)."""
-        tagged = archive.routed_lines(self.routes, self.lines)
+        tagged = archive.routed_lines(self.routes, self.lines, small=self.small)
         return tagged.groupBy("file_path", "layout").agg(F.count(F.lit(1)).alias("lines"))
 
     def line_counts(self) -> DataFrame:
@@ -57,7 +60,7 @@ class ArchiveExtraction:
 
     @cached_property
     def decoded(self) -> DataFrame:
-        return archive.decode_archive_lines(self.routes, self.lines)
+        return archive.decode_archive_lines(self.routes, self.lines, small=self.small)
 
     @cached_property
     def data_lines(self) -> DataFrame:
@@ -65,7 +68,9 @@ class ArchiveExtraction:
 
     @cached_property
     def csv_lines(self) -> DataFrame:
-        return archive.routed_lines(self.routes, self.lines, layouts=[LAYOUT_CSV]).select("file_path", "line_no", "raw")
+        return archive.routed_lines(self.routes, self.lines, layouts=[LAYOUT_CSV], small=self.small).select(
+            "file_path", "line_no", "raw"
+        )
 
     @cached_property
     def dialects(self) -> DataFrame:
@@ -74,12 +79,12 @@ class ArchiveExtraction:
     @cached_property
     def all_dialects(self) -> DataFrame:
         """Dialects of every source file, text files read as delimited too."""
-        tagged = archive.routed_lines(self.routes, self.lines).select("file_path", "line_no", "raw")
+        tagged = archive.routed_lines(self.routes, self.lines, small=self.small).select("file_path", "line_no", "raw")
         return delimited.detect_file_dialects(tagged)
 
     @cached_property
     def csv_plans(self) -> DataFrame:
-        return delimited.csv_file_plans(self.dialects)
+        return delimited.csv_file_plans(self.dialects).persist()
 
     @cached_property
     def text_quotes(self) -> DataFrame:
@@ -87,7 +92,7 @@ class ArchiveExtraction:
 
     @cached_property
     def csv_quotes(self) -> DataFrame:
-        return delimited.extract_csv_quotes(self.csv_lines, self.csv_plans)
+        return delimited.extract_csv_quotes(self.csv_lines, self.csv_plans, self.small)
 
     def extracted(self) -> DataFrame:
         """Every extracted row, with its file and line, before validation."""

@@ -50,6 +50,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{base}/rdd-checkpoints")
 
 
+def broadcast_if(df: DataFrame, bounded: bool) -> DataFrame:
+    """Broadcast a side table whose row count is already known to be within bounds."""
+    return F.broadcast(df) if bounded else df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast a side table only after counting it; otherwise leave the join to
     the planner (a shuffle join, with adaptive skew handling).
@@ -60,3 +65,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def with_columns_once(df: DataFrame, columns: dict) -> DataFrame:
+    """Add columns that are evaluated exactly once per row.
+
+    Spark pushes a filter below the projection that defines the columns it
+    tests, copying their defining expressions into the filter; for expensive
+    parsing expressions this doubles the work and can exceed the size limit of
+    generated code. Producing the columns through a one-element generator keeps
+    such filters above it.
+    """
+    from pyspark.sql import functions as F
+
+    packed = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))

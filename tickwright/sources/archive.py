@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.paths import is_source_path, path_layout, path_year
 from tickwright.functions.text import decode_utf8_lenient, strip_ws
 from tickwright.schema import LAYOUT_CSV
-from tickwright.session import broadcast_if_small
+from tickwright.session import broadcast_if, broadcast_if_small, with_columns_once
 
 
 class NoSourceFiles(RuntimeError):
@@ -21,8 +21,12 @@ class NoSourceFiles(RuntimeError):
 
 
 def list_sources(files: DataFrame) -> DataFrame:
-    """Listed files whose path ends with exactly .txt or .csv, each once."""
-    return files.where(is_source_path(F.col("file_path"))).select("file_path", "modified_at").dropDuplicates(["file_path"])
+    """Listed files whose path ends with exactly .txt or .csv.
+
+    The listing names each path once, so no de-duplication (and no shuffle) is
+    needed.
+    """
+    return files.where(is_source_path(F.col("file_path"))).select("file_path", "modified_at")
 
 
 def require_sources(sources: DataFrame) -> DataFrame:
@@ -41,25 +45,29 @@ def route_sources(files: DataFrame) -> DataFrame:
     )
 
 
-def routed_lines(routes: DataFrame, lines: DataFrame, layouts: list[str] | None = None) -> DataFrame:
+def routed_lines(
+    routes: DataFrame, lines: DataFrame, layouts: list[str] | None = None, small: bool | None = None
+) -> DataFrame:
     """Lines of routed files, each tagged with its file's layout.
 
-    The per-file routing table is broadcast when its row count is within bounds;
-    otherwise the join shuffles on the path and adaptive execution splits the
-    partitions of very large files.
+    The per-file routing table is broadcast when its row count is within bounds
+    (``small``, or a count when not given); otherwise the join shuffles on the
+    path and adaptive execution splits the partitions of very large files.
     """
     r = routes.select("file_path", "layout")
     if layouts:
         r = r.where(F.col("layout").isin(layouts))
-    return lines.join(broadcast_if_small(r), "file_path", "inner")
+    side = broadcast_if_small(r) if small is None else broadcast_if(r, small)
+    return lines.join(side, "file_path", "inner")
 
 
-def decode_archive_lines(routes: DataFrame, lines: DataFrame) -> DataFrame:
+def decode_archive_lines(routes: DataFrame, lines: DataFrame, small: bool | None = None) -> DataFrame:
     """Lines of the .txt sources as clean text: lenient UTF-8, stripped, non-empty."""
     text_routes = routes.where(F.col("layout") != LAYOUT_CSV)
-    tagged = routed_lines(text_routes, lines)
+    tagged = routed_lines(text_routes, lines, small=small).select("file_path", "line_no", "layout", "raw")
     text = strip_ws(decode_utf8_lenient(F.col("raw")))
-    return tagged.select("file_path", "line_no", "layout", text.alias("text")).where(F.col("text") != "")
+    decoded = with_columns_once(tagged, {"text": text}).drop("raw")
+    return decoded.where(F.col("text") != "")
 
 
 # Reference SQL (DuckDB, over a view named archive_files).
