@@ -12,7 +12,8 @@ from tickwright.functions.numbers import csv_float, csv_int, text_float, text_in
 from tickwright.functions.paths import path_layout, path_year
 from tickwright.operators import clean, delimited, stats
 from tickwright.operators.distribution import box_stats, histogram
-from tickwright.operators.text_quotes import filter_data_lines, parse_text_quotes
+from tickwright.plans import consolidate
+from tickwright.sources.archive import route_sources
 from tickwright.schema import RAW_QUOTE_SCHEMA
 
 # Made-up bulletin lines exercising each rule of the two text layouts.
@@ -52,10 +53,19 @@ REVISED_EXPECTED = {
 }
 
 
+def _extract(spark, raw_lines):
+    """Extract quotes from made-up lines given as (path, line_no, bytes)."""
+    paths = sorted({p for p, _, _ in raw_lines})
+    files = spark.createDataFrame([(p, dt.datetime(2024, 1, 1)) for p in paths], "file_path string, modified_at timestamp")
+    lines = spark.createDataFrame(raw_lines, "file_path string, line_no bigint, raw binary")
+    ex = consolidate.extract_archive(route_sources(files), lines)
+    return ex, ex.extracted()
+
+
 def _parse(spark, layout):
-    rows = [("f.txt", i + 1, layout, t) for i, t in enumerate(TEXT_LINES)]
-    decoded = spark.createDataFrame(rows, "file_path string, line_no bigint, layout string, text string")
-    out = parse_text_quotes(filter_data_lines(decoded)).collect()
+    path = "2015/bulletin.txt" if layout == "legacy" else "2019/bulletin.txt"
+    rows = [(path, i + 1, bytearray(t.encode("utf-8"))) for i, t in enumerate(TEXT_LINES)]
+    out = _extract(spark, rows)[1].collect()
     return {
         r.CODE: (r.VALEUR, r.OUVERTURE, r.CLOTURE, r.PLUS_BAS, r.PLUS_HAUT, r.QUANTITE_NEGOCIEE, r.NB_TRANSACTION, r.CAPITAUX)
         for r in out
@@ -167,14 +177,13 @@ def test_csv_headers_and_failures(spark):
         + _csv_file("e.csv", "CODE", ["X5"])
         + _csv_file("f.csv", "Date,Code,Name", ["05/01/2022,X6,F,extra", "05/01/2022,X7", "31/02/2022,X8,H"])
     )
-    lines = spark.createDataFrame(raw, "file_path string, line_no bigint, raw binary")
-    plans = delimited.csv_file_plans(delimited.detect_file_dialects(lines))
-    failures = {r.file_path: r.failure for r in plans.collect()}
+    ex, extracted = _extract(spark, raw)
+    failures = {r.file_path: r.failure for r in ex.csv_plans.collect()}
     assert failures["a.csv"] is None and failures["b.csv"] is None and failures["f.csv"] is None
     assert "CLOTURE" in failures["c.csv"]
     assert failures["d.csv"] == delimited.REASON_NO_DATE
     assert failures["e.csv"] == delimited.REASON_NO_SEPARATOR
-    got = {r.CODE: r for r in delimited.extract_csv_quotes(lines, plans).collect()}
+    got = {r.CODE: r for r in extracted.collect()}
     assert set(got) == {"X1", "X2", "X7"}
     a = got["X1"]
     assert (a.SEANCE, a.VALEUR, a.OUVERTURE, a.CLOTURE, a.PLUS_BAS, a.PLUS_HAUT, a.QUANTITE_NEGOCIEE, a.NB_TRANSACTION, a.GROUPE, a.CAPITAUX) == (

@@ -62,19 +62,32 @@ def csv_int(cell: Column) -> Column:
     return truncate_to_long(csv_float(cell))
 
 
-def with_numbers(df: DataFrame, specs: list[tuple[str, str, str, str]], keep: list[str]) -> DataFrame:
-    """Convert several text columns to numbers in three small projections.
+def with_numbers(
+    df: DataFrame,
+    specs: list[tuple[str, str, str, str]],
+    keep: list[str],
+    csv_rows: Column | None = None,
+) -> DataFrame:
+    """Convert several text columns to numbers in small staged projections.
 
     ``specs`` holds (output name, source column, rule, kind) with rule ``text``
-    or ``csv`` and kind ``float`` or ``int``. Staging keeps each intermediate
-    value a single column, so generated code stays small however many columns
-    are converted.
+    or ``csv`` and kind ``float`` or ``int``; with ``csv_rows`` given, the rule is
+    chosen per row instead (CSV where the condition holds, text elsewhere).
+    Staging keeps each intermediate value a single column, and the final values
+    are produced once per row, so later filters on them do not re-run the parse.
     """
+    from tickwright.session import with_columns_once
+
+    def cleaned_text(s: Column) -> Column:
+        return F.when(~_is_text_null(s), F.translate(s, ",", "."))
+
     cleaned = []
     for name, src, rule, _kind in specs:
         s = F.col(src)
-        if rule == "text":
-            c = F.when(~_is_text_null(s), F.translate(s, ",", "."))
+        if csv_rows is not None:
+            c = F.when(csv_rows, strip_ws(s)).otherwise(cleaned_text(s))
+        elif rule == "text":
+            c = cleaned_text(s)
         else:
             c = strip_ws(s)
         cleaned.append(c.alias(f"_s_{name}"))
@@ -86,11 +99,8 @@ def with_numbers(df: DataFrame, specs: list[tuple[str, str, str, str]], keep: li
             for n, _src, _rule, _kind in specs
         ],
     )
-    out = []
+    out = {}
     for name, _src, _rule, kind in specs:
         v = F.col(f"_v_{name}")
-        if kind == "float":
-            out.append(F.when(F.abs(v) <= F.lit(_DOUBLE_MAX), v).alias(name))
-        else:
-            out.append(truncate_to_long(v).alias(name))
-    return df.select(*keep, *out)
+        out[name] = F.when(F.abs(v) <= F.lit(_DOUBLE_MAX), v) if kind == "float" else truncate_to_long(v)
+    return with_columns_once(df, out).select(*keep, *out)

@@ -307,15 +307,15 @@ def filter_data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_legacy_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tickwright.operators import text_quotes
+    from tickwright.schema import LAYOUT_LEGACY
 
-    return text_quotes.extract_legacy_quotes(_extraction(spark, data_dir).data_lines)
+    return _extraction(spark, data_dir).quotes([LAYOUT_LEGACY])
 
 
 def extract_revised_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tickwright.operators import text_quotes
+    from tickwright.schema import LAYOUT_REVISED
 
-    return text_quotes.extract_revised_quotes(_extraction(spark, data_dir).data_lines)
+    return _extraction(spark, data_dir).quotes([LAYOUT_REVISED])
 
 
 def detect_file_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,7 +329,9 @@ def map_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_csv_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _extraction(spark, data_dir).csv_quotes
+    from tickwright.schema import LAYOUT_CSV
+
+    return _extraction(spark, data_dir).quotes([LAYOUT_CSV])
 
 
 def parse_text_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

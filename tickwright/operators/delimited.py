@@ -13,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.dates import session_date
 from tickwright.functions.headers import clean_header, header_target
-from tickwright.functions.numbers import csv_float, csv_int, with_numbers
+from tickwright.functions.numbers import csv_float, csv_int
 from tickwright.functions.text import decode_as, drop_bom, is_valid_utf8, strip_trailing_cr
-from tickwright.schema import COUNT_COLUMNS, FLOAT_COLUMNS, LAYOUT_CSV, QUOTE_COLUMNS, TEXT_COLUMNS
+from tickwright.schema import COUNT_COLUMNS, FLOAT_COLUMNS, QUOTE_COLUMNS
 from tickwright.session import broadcast_if, broadcast_if_small, with_columns_once
 
 # Separators tried in this order; the first that splits the header in two or more wins.
@@ -190,24 +189,6 @@ def _cell(col: str) -> Column:
     return unquote(F.when(pos.isNotNull(), F.get(F.col("_cells"), pos - 1)))
 
 
-def extract_csv_quotes(csv_lines: DataFrame, plans: DataFrame, small: bool | None = None) -> DataFrame:
-    """Typed canonical quotes of the CSV exports; rows without a valid date dropped."""
-    split = split_data_lines(csv_lines, plans, small)
-    cells = split.select(
-        "file_path",
-        "line_no",
-        *[null_cell(_cell(c)).alias(f"_c_{c}") for c in QUOTE_COLUMNS],
-    )
-    dated = with_columns_once(cells, {"SEANCE": session_date(F.col("_c_SEANCE"))}).where(F.col("SEANCE").isNotNull())
-    specs = [(c, f"_c_{c}", "csv", "int" if c in COUNT_COLUMNS else "float") for c in (*FLOAT_COLUMNS, *COUNT_COLUMNS)]
-    typed = with_numbers(
-        dated.select("file_path", "line_no", "SEANCE", *[F.col(f"_c_{c}").alias(c) for c in TEXT_COLUMNS], *[f"_c_{c}" for c in (*FLOAT_COLUMNS, *COUNT_COLUMNS)]),
-        specs,
-        keep=["file_path", "line_no", "SEANCE", *TEXT_COLUMNS],
-    )
-    return typed.select("file_path", "line_no", *QUOTE_COLUMNS)
-
-
 def coerce_csv_numbers(csv_lines: DataFrame, plans: DataFrame, small: bool | None = None) -> DataFrame:
     """The CSV number rule applied to every distinct cell of the numeric columns."""
     split = split_data_lines(csv_lines, plans, small)
@@ -216,7 +197,3 @@ def coerce_csv_numbers(csv_lines: DataFrame, plans: DataFrame, small: bool | Non
     values = split.select(F.explode(cells).alias("cell")).where(F.col("cell").isNotNull() & (F.col("cell") != ""))
     distinct = values.distinct()
     return distinct.select("cell", csv_float(F.col("cell")).alias("as_float"), csv_int(F.col("cell")).alias("as_int"))
-
-
-def csv_layout_filter() -> Column:
-    return F.col("layout") == LAYOUT_CSV

@@ -1,13 +1,11 @@
-"""Parsers of the two text-bulletin layouts.
+"""Rules of the two text-bulletin layouts.
 
 Both layouts are whitespace-separated lines: a leading date, then group, code,
 the security name (a variable number of words), then open, close, low, high,
 quantity, trades and turnover. The name ends at the first numeric token from
 the third token on; the two layouts differ in what counts as numeric, in which
 lines are skipped, and in whether an empty name or a priceless row is kept.
-
-Parsing is a single projection over the lines, with array functions evaluated
-in the JVM; no shuffle is involved.
+The rules are stated here; :mod:`tickwright.operators.extract` applies them.
 """
 
 from __future__ import annotations
@@ -15,12 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.dates import slash_session_date
-from tickwright.functions.numbers import text_float, text_int, with_numbers
+from tickwright.functions.numbers import text_float, text_int
 from tickwright.functions.text import split_ws
-from tickwright.operators.clean import has_any_price
-from tickwright.session import with_columns_once
-from tickwright.schema import LAYOUT_LEGACY, LAYOUT_REVISED, QUOTE_COLUMNS
+from tickwright.schema import LAYOUT_LEGACY
 
 # Leading date of a data line: 1-2 digit day and month, then 4 digits or, failing
 # that, 2 (legacy) / 2 to 4 digits, longest match (revised).
@@ -45,7 +40,7 @@ MIN_TOKENS = 10
 MEASURE_TOKENS = 7
 
 
-def _legacy_keep(text: Column) -> Column:
+def legacy_keep(text: Column) -> Column:
     upper = F.upper(text)
     skip = None
     for w in LEGACY_SKIP_WORDS:
@@ -54,7 +49,7 @@ def _legacy_keep(text: Column) -> Column:
     return ~skip & text.rlike(LEGACY_DATE_PATTERN)
 
 
-def _revised_keep(text: Column) -> Column:
+def revised_keep(text: Column) -> Column:
     skip = F.upper(text).contains(MARKUP_RULE) | text.contains(REVISED_SKIP_CONTAINS) | text.rlike(RULER_PATTERN)
     for p in REVISED_SKIP_PREFIXES:
         skip = skip | text.startswith(p)
@@ -65,7 +60,7 @@ def filter_data_lines(decoded: DataFrame) -> DataFrame:
     """Keep lines that can hold a quote and extract their leading date text."""
     text, layout = F.col("text"), F.col("layout")
     is_legacy = layout == LAYOUT_LEGACY
-    keep = F.when(is_legacy, _legacy_keep(text)).otherwise(_revised_keep(text))
+    keep = F.when(is_legacy, legacy_keep(text)).otherwise(revised_keep(text))
     date_text = F.when(is_legacy, F.regexp_extract(text, LEGACY_DATE_PATTERN, 0)).otherwise(
         F.regexp_extract(text, REVISED_DATE_PATTERN, 0)
     )
@@ -89,78 +84,6 @@ LEGACY_LINE_PATTERN = _line_pattern(LEGACY_NUMBER_TOKEN, allow_empty_name=True)
 REVISED_LINE_PATTERN = _line_pattern(REVISED_NUMBER_TOKEN, allow_empty_name=False)
 
 
-def parse_text_quotes(data_lines: DataFrame) -> DataFrame:
-    """Parse filtered data lines of either layout into typed quotes (one pass).
-
-    Lines that do not parse (bad date, too few tokens, no name boundary, empty
-    revised name, revised row without any price) yield no row. The parse uses
-    scalar expressions only (one cached regular expression per layout,
-    single-character splits, array slices) and computes each intermediate value
-    once, so the stage compiles into one generated function.
-    """
-    is_legacy = F.col("layout") == LAYOUT_LEGACY
-    rest = split_ws(F.expr("substr(text, length(date_text) + 1)"))
-    staged = data_lines.select(
-        "file_path",
-        "line_no",
-        "layout",
-        "date_text",
-        F.array_join(rest, " ").alias("_norm"),
-    )
-    norm = F.col("_norm")
-    pattern_match = F.when(is_legacy, F.regexp_extract(norm, LEGACY_LINE_PATTERN, 0)).otherwise(
-        F.regexp_extract(norm, REVISED_LINE_PATTERN, 0)
-    )
-    staged = with_columns_once(
-        staged.select("file_path", "line_no", "layout", "date_text", "_norm"),
-        {
-            "SEANCE": slash_session_date(F.col("date_text")),
-            "_tok": F.split(norm, " "),
-            "_match": F.rtrim(pattern_match),
-        },
-    ).drop("date_text", "_norm")
-    # The name is what the match holds between the code and the first measure.
-    name_and_first = F.split(F.col("_match"), " ")
-    staged = staged.where(
-        F.col("SEANCE").isNotNull() & (F.size("_tok") >= MIN_TOKENS) & (F.col("_match") != "")
-    ).select(
-        "file_path",
-        "line_no",
-        "layout",
-        "SEANCE",
-        "_tok",
-        (F.size(name_and_first) - MEASURE_TOKENS - 2).alias("_name_len"),
-    )
-    k = F.col("_name_len")
-    parsed = staged.select(
-        "file_path",
-        "line_no",
-        "layout",
-        "SEANCE",
-        F.get(F.col("_tok"), 0).alias("GROUPE"),
-        F.get(F.col("_tok"), 1).alias("CODE"),
-        F.array_join(F.slice(F.col("_tok"), 3, k), " ").alias("VALEUR"),
-        *[F.get(F.col("_tok"), k + 2 + i).alias(f"_t{i}") for i in range(MEASURE_TOKENS)],
-    )
-    kinds = ["float", "float", "float", "float", "int", "int", "float"]
-    names = ["OUVERTURE", "CLOTURE", "PLUS_BAS", "PLUS_HAUT", "QUANTITE_NEGOCIEE", "NB_TRANSACTION", "CAPITAUX"]
-    typed = with_numbers(
-        parsed,
-        [(name, f"_t{i}", "text", kind) for i, (kind, name) in enumerate(zip(kinds, names))],
-        keep=["file_path", "line_no", "layout", "SEANCE", "GROUPE", "CODE", "VALEUR"],
-    )
-    typed = typed.where((F.col("layout") == LAYOUT_LEGACY) | has_any_price())
-    return typed.select("file_path", "line_no", *QUOTE_COLUMNS)
-
-
-def extract_legacy_quotes(data_lines: DataFrame) -> DataFrame:
-    return parse_text_quotes(data_lines.where(F.col("layout") == LAYOUT_LEGACY))
-
-
-def extract_revised_quotes(data_lines: DataFrame) -> DataFrame:
-    return parse_text_quotes(data_lines.where(F.col("layout") == LAYOUT_REVISED))
-
-
 def text_tokens(decoded: DataFrame) -> DataFrame:
     """Every distinct whitespace-separated token of the text lines."""
     return decoded.select(F.explode(split_ws(F.col("text"))).alias("token")).where(F.col("token") != "").distinct()

@@ -5,8 +5,9 @@ Stages (each a Spark job over the whole archive, with no per-file loop):
 1. route: the listing becomes a per-file routing table (year, layout);
 2. profile: one aggregation over the lines gives each file's line count and,
    for CSV files, the encoding and header (the dialect);
-3. extract: text lines are decoded, filtered and parsed; CSV lines are split by
-   their file's dialect and bound by header name; both are map-only;
+3. extract: one map-only pass over the lines decodes, filters and parses each
+   line by its file's layout (text bulletins by a regular expression per layout,
+   CSV lines split by their file's dialect and bound by header name);
 4. materialize the extracted rows (Parquet below the work folder), which cuts
    the lineage and lets every report reuse them;
 5. validate (drop incomplete rows, de-duplicate, strip identifiers), sort and
@@ -22,7 +23,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.operators import clean, delimited, ingest, quality, stats, text_quotes
+from tickwright.operators import clean, delimited, extract, ingest, quality, stats, text_quotes
 from tickwright.schema import LAYOUT_CSV, QUOTE_COLUMNS
 from tickwright.session import MAX_BROADCAST_ROWS, new_run_dir
 from tickwright.sources import archive
@@ -86,17 +87,14 @@ class ArchiveExtraction:
     def csv_plans(self) -> DataFrame:
         return delimited.csv_file_plans(self.dialects).persist()
 
-    @cached_property
-    def text_quotes(self) -> DataFrame:
-        return text_quotes.parse_text_quotes(self.data_lines)
-
-    @cached_property
-    def csv_quotes(self) -> DataFrame:
-        return delimited.extract_csv_quotes(self.csv_lines, self.csv_plans, self.small)
+    def quotes(self, layouts: list[str] | None = None) -> DataFrame:
+        """Extracted rows (with file and line) of the files of the given layouts, in one pass."""
+        routed = archive.routed_lines(self.routes, self.lines, layouts=layouts, small=self.small)
+        return extract.extract_quotes(extract.tag_lines(routed, self.csv_plans, self.small))
 
     def extracted(self) -> DataFrame:
         """Every extracted row, with its file and line, before validation."""
-        return self.text_quotes.unionByName(self.csv_quotes)
+        return self.quotes()
 
 
 def extract_archive(routes: DataFrame, lines: DataFrame) -> ArchiveExtraction:
