@@ -225,3 +225,12 @@ def test_constant_and_single_row_years(spark):
         assert len(bins) == 30 and sum(r.rows for r in bins) == (2 if year == 2019 else 1)
     b = {r.ANNEE: r for r in box_stats(rows, by=["ANNEE"]).collect()}
     assert (b[2020].q1, b[2020].whisker_low, b[2020].whisker_high, b[2020].outliers) == (7.0, 7.0, 7.0, 0)
+
+
+def test_whitespace_run_matches_python_isspace(spark):
+    from tickwright.functions.text import WHITESPACE, WHITESPACE_RUN
+
+    chars = [chr(c) for c in range(0x3100) if not 0xD800 <= c <= 0xDFFF]
+    df = spark.createDataFrame([(c,) for c in chars], "c string")
+    got = {r.c for r in df.where(F.col("c").rlike("^" + WHITESPACE_RUN + "$")).collect()}
+    assert got == set(WHITESPACE)

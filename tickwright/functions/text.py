@@ -14,6 +14,9 @@ WHITESPACE = "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace
 
 # The same set as a Java regular-expression character class.
 WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE) + "]"
+# A run of that set, written compactly: Java's Unicode white space plus the four
+# information separators \x1c-\x1f (the tests check both sets are equal).
+WHITESPACE_RUN = r"(?U)[\s\x{1c}-\x{1f}]+"
 
 REPLACEMENT_CHAR = "�"
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -24,15 +27,18 @@ def strip_ws(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITESPACE))
 
 
+def normalize_ws(col: Column) -> Column:
+    """Collapse every run of Unicode white space to one space and strip the ends."""
+    return F.btrim(F.regexp_replace(col, WHITESPACE_RUN, " "), F.lit(" "))
+
+
 def split_ws(col: Column) -> Column:
     """Split on runs of Unicode white space, dropping empty pieces.
 
-    Every white-space character is first mapped to a plain space (a character
-    table lookup), so the split is a single-character split that compiles no
-    regular expression per row.
+    Runs are collapsed first (one cached pattern), so the split itself is a
+    single-character split that compiles no regular expression per row.
     """
-    spaced = F.translate(col, WHITESPACE, " " * len(WHITESPACE))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(normalize_ws(col), " "), "")
 
 
 def decode_utf8_lenient(raw: Column) -> Column:

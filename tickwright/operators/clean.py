@@ -138,9 +138,14 @@ def with_positions(sorted_df: DataFrame, name: str = "position") -> DataFrame:
     position is the number of rows in earlier partitions plus its index inside
     its own partition. The per-partition counts are a tiny aggregate.
     """
+    from tickwright.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(sorted_df.sparkSession)
+    # Written once to the shared checkpoint folder: the counts and the numbering
+    # then read the same rows in the same partitions, even after a lost executor.
     tagged = sorted_df.withColumns(
         {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
-    ).persist()
+    ).checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     from pyspark.sql.window import Window
 

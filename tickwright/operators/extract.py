@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.dates import session_date, slash_session_date
 from tickwright.functions.numbers import with_numbers
-from tickwright.functions.text import decode_as, decode_utf8_lenient, split_ws, strip_trailing_cr, strip_ws
+from tickwright.functions.text import decode_as, decode_utf8_lenient, normalize_ws, strip_trailing_cr, strip_ws
 from tickwright.operators.clean import has_any_price
 from tickwright.operators.delimited import null_cell, split_by, unquote
 from tickwright.operators.text_quotes import (
@@ -78,7 +78,7 @@ def extract_quotes(tagged: DataFrame) -> DataFrame:
         {"date_text": date_text, "_cells": F.when(is_csv, split_by(t, F.col("separator"), raw=True))},
     )
     # Stage 2: the session and the whitespace-normalized rest of a bulletin line.
-    rest = F.array_join(split_ws(F.expr("substr(text, length(date_text) + 1)")), " ")
+    rest = normalize_ws(F.expr("substr(text, length(date_text) + 1)"))
     seance = F.when(is_csv, session_date(_cell("SEANCE"))).otherwise(slash_session_date(F.col("date_text")))
     df = with_columns_once(df, {"SEANCE": seance, "_norm": F.when(~is_csv, rest)})
     # Stage 3: bulletin tokens and the match that bounds the security name.
