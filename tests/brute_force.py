@@ -135,3 +135,29 @@ def parse_text_line(text: str, layout: str):
     return row
 
 
+
+
+def month_first_datetime(s):
+    """The loose merge's month-first rule, with an optional time of day."""
+    if s is None:
+        return None
+    s = s.strip()
+    t = r"(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?"
+    for pat, order in [
+        (r"(\d{1,2})/(\d{1,2})/(\d{4})" + t, "mdy"),
+        (r"(\d{1,2})/(\d{1,2})/(\d{4})" + t, "dmy"),
+        (r"(\d{4})-(\d{1,2})-(\d{1,2})" + t, "ymd"),
+        (r"(\d{4})/(\d{1,2})/(\d{1,2})" + t, "ymd"),
+        (r"(\d{4})(\d{2})(\d{2})" + t, "ymd"),
+    ]:
+        m = re.fullmatch(pat, s)
+        if not m:
+            continue
+        parts = dict(zip(order, (int(m[1]), int(m[2]), int(m[3]))))
+        hh, mm, ss = (int(m[i]) if m[i] else 0 for i in (4, 5, 6))
+        if hh > 23 or mm > 59 or ss > 59:
+            continue
+        d = _date(parts["y"], parts["m"], parts["d"])
+        if d is not None:
+            return dt.datetime(d.year, d.month, d.day, hh, mm, ss)
+    return None
