@@ -41,12 +41,14 @@ QUOTED_FIELD = r'^"((?:[^"]|"")*)"$'
 def split_fields_raw(text: Column, sep: str) -> Column:
     """Split one CSV line on a literal separator, honouring double-quote quoting.
 
-    Quoted fields keep their quotes here (see :func:`unquote`). An empty line is
-    one empty field; a trailing separator adds an empty field.
+    Quoted fields keep their quotes here (see :func:`unquote`). The line is
+    prefixed with the separator so that every field is matched together with
+    the separator before it: no match is empty, so a leading empty field is
+    kept. An empty line is one empty field; a trailing separator adds one.
     """
     s = "\\t" if sep == "\t" else sep
-    pattern = f'(?:^|{s})("(?:[^"]|"")*"(?={s}|$)|[^{s}]*)'
-    return F.regexp_extract_all(text, F.lit(pattern), 1)
+    pattern = f'{s}("(?:[^"]|"")*"(?={s}|$)|[^{s}]*)'
+    return F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(pattern), 1)
 
 
 def unquote(field: Column) -> Column:
