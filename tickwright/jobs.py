@@ -123,7 +123,8 @@ def profile_close_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile's export; the reports are built alongside (see plans.profile)."""
     from tickwright.session import new_run_dir
 
-    result = profile_plan.profile_close_prices(_quotes(spark, data_dir), export_path=new_run_dir(spark, "profile-export"))
+    run = new_run_dir(spark, "profile")
+    result = profile_plan.profile_close_prices(_quotes(spark, data_dir), export_path=f"{run}/export", report_dir=f"{run}/reports")
     return result.export
 
 
@@ -174,7 +175,8 @@ def analyze_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly analysis' export (rows with ANNEE); reports built alongside."""
     from tickwright.session import new_run_dir
 
-    result = yearly_plan.analyze_years(_quotes(spark, data_dir), export_path=new_run_dir(spark, "yearly-export"))
+    run = new_run_dir(spark, "yearly")
+    result = yearly_plan.analyze_years(_quotes(spark, data_dir), export_path=f"{run}/export", report_dir=f"{run}/reports")
     return result.export
 
 
@@ -374,7 +376,7 @@ def consolidate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickwright.plans import consolidate as plan
 
     files, lines = _archive(spark, data_dir)
-    return plan.consolidate(spark, files, lines).quotes
+    return plan.consolidate(spark, files, lines, write_report_tables=True).quotes
 
 
 def consolidate_archive_unvalidated(spark: SparkSession, data_dir: str) -> DataFrame:

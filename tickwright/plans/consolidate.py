@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tickwright.operators import clean, delimited, extract, ingest, quality, stats, text_quotes
 from tickwright.schema import LAYOUT_CSV, QUOTE_COLUMNS
+from tickwright.plans import write_reports
 from tickwright.session import MAX_BROADCAST_ROWS, new_run_dir
 from tickwright.sources import archive
 from tickwright.sources.csv_sink import write_csv
@@ -136,6 +137,7 @@ def consolidate(
     validate: bool = True,
     run_dir: str | None = None,
     write_export: bool = True,
+    write_report_tables: bool = False,
 ) -> Consolidation:
     """Consolidate an archive into one quote table with its ingest reports.
 
@@ -168,4 +170,6 @@ def consolidate(
         "preview_quotes": clean.preview_quotes(quotes),
         "most_frequent_names": stats.most_frequent(quotes, "VALEUR", 10),
     }
+    if write_report_tables:
+        write_reports({"ingest_ledger": ledger, "ingest_audit": audit, **reports}, f"{run_dir}/reports")
     return Consolidation(quotes=quotes, extracted=extracted, ledger=ledger, audit=audit, reports=reports, csv_path=csv_path)

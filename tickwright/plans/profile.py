@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.dates import strict_dmy_date
 from tickwright.operators import clean, distribution, quality, stats
 from tickwright.operators.clean import STRICT_DATE_SQL
+from tickwright.plans import write_reports
 from tickwright.sources.csv_sink import write_csv
 
 log = logging.getLogger(__name__)
@@ -35,8 +36,9 @@ def profile_export(profile: DataFrame) -> DataFrame:
     return profile.select(strict_dmy_date(F.col("SEANCE")).alias("SEANCE"), "CODE", "VALEUR", "CLOTURE")
 
 
-def profile_close_prices(quotes: DataFrame, export_path: str | None = None) -> PriceProfile:
-    """Run the whole-history profile; write the export as CSV when a path is given."""
+def profile_close_prices(quotes: DataFrame, export_path: str | None = None, report_dir: str | None = None) -> PriceProfile:
+    """Run the whole-history profile; write the export as CSV and the reports as
+    Parquet when paths are given."""
     selected = clean.select_analysis_columns(quotes)
     rows = clean.profile_rows(selected).persist()
     reports = {
@@ -52,6 +54,8 @@ def profile_close_prices(quotes: DataFrame, export_path: str | None = None) -> P
         "yearly_close_range": stats.yearly_close_range(rows),
     }
     export = profile_export(rows)
+    if report_dir:
+        write_reports(reports, report_dir)
     if export_path:
         write_csv(export, export_path)
         log.info("profile export written to %s", export_path)

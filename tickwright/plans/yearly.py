@@ -18,6 +18,7 @@ from tickwright.operators import clean, distribution, quality, stats
 from tickwright.operators.clean import ANALYSIS_ROWS_SQL
 from tickwright.operators.distribution import YEARLY_BOX_STATS_SQL
 from tickwright.operators.stats import TOP_CODES_BY_MEAN_CLOSE_PER_YEAR_SQL, YEARLY_SUMMARY_SQL
+from tickwright.plans import write_reports
 from tickwright.sources.csv_sink import write_csv
 
 log = logging.getLogger(__name__)
@@ -64,8 +65,9 @@ def yearly_report(analysis: DataFrame) -> DataFrame:
     )
 
 
-def analyze_years(quotes: DataFrame, export_path: str | None = None) -> YearlyAnalysis:
-    """Run the yearly analysis; write the export (rows with ANNEE) when a path is given."""
+def analyze_years(quotes: DataFrame, export_path: str | None = None, report_dir: str | None = None) -> YearlyAnalysis:
+    """Run the yearly analysis; write the export (rows with ANNEE) as CSV and the
+    reports as Parquet when paths are given."""
     selected = clean.select_analysis_columns(quotes)
     rows = clean.analysis_rows(selected).persist()
     filled = clean.fill_missing_values(selected)
@@ -86,6 +88,8 @@ def analyze_years(quotes: DataFrame, export_path: str | None = None) -> YearlyAn
         "yearly_summary": stats.yearly_summary(rows),
         "years_present": stats.years_present(rows),
     }
+    if report_dir:
+        write_reports(reports, report_dir)
     if export_path:
         write_csv(rows, export_path)
         log.info("yearly export written to %s", export_path)
