@@ -152,23 +152,26 @@ def consolidate(
     extracted = materialize(spark, ex.extracted(), f"{run_dir}/extracted")
     if extracted.isEmpty():
         raise NoRowsExtracted("no file of the archive yielded a quote row")
-    quotes = validate_extracted(extracted) if validate else extracted.select(*QUOTE_COLUMNS)
-    quotes = quotes.sort(*consolidated_sort_keys(quotes))
+    checked = validate_extracted(extracted) if validate else extracted.select(*QUOTE_COLUMNS)
+    # Written once: the export, the audit and the reports all read this table,
+    # so validation (a shuffle) runs once and only the export sorts.
+    checked = materialize(spark, checked, f"{run_dir}/validated")
+    quotes = checked.sort(*consolidated_sort_keys(checked))
     csv_path = None
     if write_export:
         csv_path = f"{run_dir}/quotes_csv"
         write_csv(quotes, csv_path)
         log.info("consolidated quotes written to %s", csv_path)
     ledger = ingest.ingest_ledger(routes, ex.line_counts(), extracted, ex.csv_plans)
-    audit = ingest.ingest_audit(ledger, validate_extracted(extracted))
+    audit = ingest.ingest_audit(ledger, checked if validate else validate_extracted(extracted))
     reports = {
-        "dataset_overview": quality.dataset_overview(quotes),
-        "date_validity": quality.date_validity(quotes),
-        "year_distribution": quality.year_distribution(quotes),
-        "null_profile": quality.null_profile(quotes, columns=QUOTE_COLUMNS, filled=()),
-        "price_quality": quality.price_quality(quotes),
-        "preview_quotes": clean.preview_quotes(quotes),
-        "most_frequent_names": stats.most_frequent(quotes, "VALEUR", 10),
+        "dataset_overview": quality.dataset_overview(checked),
+        "date_validity": quality.date_validity(checked),
+        "year_distribution": quality.year_distribution(checked),
+        "null_profile": quality.null_profile(checked, columns=QUOTE_COLUMNS, filled=()),
+        "price_quality": quality.price_quality(checked),
+        "preview_quotes": clean.preview_quotes(checked),
+        "most_frequent_names": stats.most_frequent(checked, "VALEUR", 10),
     }
     if write_report_tables:
         write_reports({"ingest_ledger": ledger, "ingest_audit": audit, **reports}, f"{run_dir}/reports")
