@@ -73,17 +73,25 @@ def split_by(text: Column, separator: Column, raw: bool = False) -> Column:
     return expr
 
 
-def detect_file_dialects(csv_lines: DataFrame) -> DataFrame:
-    """Per file: encoding, separator, header fields and their number.
-
-    One aggregation per file (combined map-side): UTF-8 validity of every line
-    and the first line by line number.
-    """
-    g = csv_lines.groupBy("file_path").agg(
+def profile_files(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per file, in one aggregation combined map-side: its number of lines,
+    whether every line is valid UTF-8, and its first line."""
+    return lines.groupBy("file_path", *(by or [])).agg(
+        F.count(F.lit(1)).alias("lines"),
         F.bool_and(is_valid_utf8(F.col("raw"))).alias("_utf8"),
         F.min_by("raw", "line_no").alias("_first"),
         F.min("line_no").alias("header_line_no"),
     )
+
+
+def detect_file_dialects(lines: DataFrame) -> DataFrame:
+    """Per file: encoding, separator, header fields and their number."""
+    return dialects_from_profile(profile_files(lines))
+
+
+def dialects_from_profile(profile: DataFrame) -> DataFrame:
+    """Dialects from a :func:`profile_files` table (a per-file projection, no scan)."""
+    g = profile
     encoding = F.when(F.col("_utf8"), F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1"))
     g = g.select("file_path", "header_line_no", encoding.alias("encoding"), F.col("_first"))
     header_text = strip_trailing_cr(decode_as(drop_bom(F.col("_first")), F.col("encoding")))

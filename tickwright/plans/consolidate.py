@@ -52,10 +52,16 @@ class ArchiveExtraction:
         self.small = self.routes.count() <= MAX_BROADCAST_ROWS
 
     @cached_property
-    def line_profile(self) -> DataFrame:
-        """Per routed file: its layout and number of lines (one aggregation)."""
+    def file_profile(self) -> DataFrame:
+        """Per routed file, from one aggregation over all lines: layout, line count,
+        UTF-8 validity and first line. It serves the ledger's line counts and the
+        dialects of CSV files and of the loose merge (one row per file, kept)."""
         tagged = archive.routed_lines(self.routes, self.lines, small=self.small)
-        return tagged.groupBy("file_path", "layout").agg(F.count(F.lit(1)).alias("lines"))
+        return delimited.profile_files(tagged, by=["layout"]).persist()
+
+    @cached_property
+    def line_profile(self) -> DataFrame:
+        return self.file_profile.select("file_path", "layout", "lines")
 
     def line_counts(self) -> DataFrame:
         return self.line_profile.select("file_path", "lines")
@@ -76,13 +82,12 @@ class ArchiveExtraction:
 
     @cached_property
     def dialects(self) -> DataFrame:
-        return delimited.detect_file_dialects(self.csv_lines)
+        return delimited.dialects_from_profile(self.file_profile.where(F.col("layout") == LAYOUT_CSV))
 
     @cached_property
     def all_dialects(self) -> DataFrame:
         """Dialects of every source file, text files read as delimited too."""
-        tagged = archive.routed_lines(self.routes, self.lines, small=self.small).select("file_path", "line_no", "raw")
-        return delimited.detect_file_dialects(tagged)
+        return delimited.dialects_from_profile(self.file_profile)
 
     @cached_property
     def csv_plans(self) -> DataFrame:
@@ -97,6 +102,13 @@ class ArchiveExtraction:
         """Every extracted row, with its file and line, before validation."""
         return self.quotes()
 
+    def release(self) -> None:
+        """Drop the kept per-file tables once the results built on them are written."""
+        for name in ("file_profile", "csv_plans"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+        self.routes.unpersist()
+
 
 def extract_archive(routes: DataFrame, lines: DataFrame) -> ArchiveExtraction:
     """The extraction of every routed file (stages are built on first use)."""

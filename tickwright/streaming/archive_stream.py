@@ -59,9 +59,10 @@ def run_line_stream(
         touched_files = touched.select("file_path")
         lines = landed.join(broadcast_if_small(touched_files), "file_path", "left_semi").select("file_path", "line_no", "raw")
         touched_routes = routes.join(broadcast_if_small(touched_files), "file_path", "left_semi")
-        extracted, ledger = extract_files(touched_routes, lines)
+        extracted, ledger, ex = extract_files(touched_routes, lines)
         store.write(EXTRACTED, batch_id, extracted)
         store.write(LEDGER, batch_id, ledger)
+        ex.release()
         store.write(FILES, batch_id, touched_files.withColumn("modified_at", F.lit(None).cast("timestamp")))
         store.commit(batch_id)
         touched.unpersist()

@@ -25,12 +25,13 @@ from tickwright.streaming.segments import EXTRACTED, FILES, LEDGER, LISTING, Seg
 log = logging.getLogger(__name__)
 
 
-def extract_files(routes: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Extracted rows and ledger rows of the given routed files."""
+def extract_files(routes: DataFrame, lines: DataFrame):
+    """Extracted rows and ledger rows of the given routed files, and the
+    extraction itself (to release its kept tables once both are written)."""
     ex = plan.extract_archive(routes, lines)
     extracted = ex.extracted()
     ledger = ingest.ingest_ledger(routes, ex.line_counts(), extracted, ex.csv_plans)
-    return extracted, ledger
+    return extracted, ledger, ex
 
 
 def run_incremental(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str) -> int | None:
@@ -53,9 +54,10 @@ def run_incremental(spark: SparkSession, files: DataFrame, lines: DataFrame, sta
     epoch = store.next_epoch()
     routes = archive.route_sources(todo.select("file_path", "modified_at"))
     touched_lines = lines.join(broadcast_if_small(todo.select("file_path")), "file_path", "left_semi")
-    extracted, ledger = extract_files(routes, touched_lines)
+    extracted, ledger, ex = extract_files(routes, touched_lines)
     store.write(EXTRACTED, epoch, extracted)
     store.write(LEDGER, epoch, ledger)
+    ex.release()
     store.write(FILES, epoch, todo.select("file_path", "modified_at"))
     store.write(LISTING, epoch, listing.select("file_path"))
     store.commit(epoch)
