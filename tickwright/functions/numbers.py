@@ -21,7 +21,7 @@ PLAIN_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # turnover, zero for counts.
 TEXT_NULL_TOKENS = ["0", "0.000", "0,000", "N/A", "NULL"]
 
-_BIGINT_LIMIT = 9.223372036854775e18
+_BIGINT_LIMIT = 2.0**63
 _DOUBLE_MAX = 1.7976931348623157e308
 
 
@@ -33,7 +33,7 @@ def plain_number(text: Column) -> Column:
 
 def truncate_to_long(value: Column) -> Column:
     """Truncate toward zero; 0 for null or values outside bigint."""
-    in_range = F.abs(value) < F.lit(_BIGINT_LIMIT)
+    in_range = (value >= F.lit(-_BIGINT_LIMIT)) & (value < F.lit(_BIGINT_LIMIT))
     return F.coalesce(F.when(in_range, value.cast("bigint")), F.lit(0).cast("bigint"))
 
 

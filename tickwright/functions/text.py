@@ -19,6 +19,7 @@ WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE) + "]"
 WHITESPACE_RUN = r"(?U)[\s\x{1c}-\x{1f}]+"
 
 REPLACEMENT_CHAR = "�"
+STAND_IN = "\ufdd0"
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
@@ -45,11 +46,17 @@ def decode_utf8_lenient(raw: Column) -> Column:
     """Decode bytes as UTF-8, dropping every byte that is not valid UTF-8.
 
     A Latin-1 letter such as 0xC9 simply vanishes; nothing is substituted.
-    Valid lines are passed through untouched.
+    Valid lines are passed through untouched, and so is a replacement character that
+    the line itself holds: a noncharacter stands in for it while bad bytes are dropped.
     """
     as_text = raw.cast("string")
+    shielded = F.replace(as_text, F.lit(REPLACEMENT_CHAR), F.lit(STAND_IN))
     return F.when(F.is_valid_utf8(as_text), as_text).otherwise(
-        F.replace(F.make_valid_utf8(as_text), F.lit(REPLACEMENT_CHAR), F.lit(""))
+        F.replace(
+            F.replace(F.make_valid_utf8(shielded), F.lit(REPLACEMENT_CHAR), F.lit("")),
+            F.lit(STAND_IN),
+            F.lit(REPLACEMENT_CHAR),
+        )
     )
 
 

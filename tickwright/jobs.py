@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.operators import approx, clean, distribution, quality, stats
+from tickwright.operators import approx, clean, distribution, quality, securities, stats
 from tickwright.plans import profile as profile_plan
 from tickwright.plans import yearly as yearly_plan
 from tickwright.sources import tables
@@ -383,19 +383,40 @@ def consolidate_archive_unvalidated(spark: SparkSession, data_dir: str) -> DataF
     from tickwright.plans import consolidate as plan
 
     files, lines = _archive(spark, data_dir)
-    return plan.consolidate(spark, files, lines, validate=False).quotes
+    return plan.consolidate(spark, files, lines, validate=False, write_report_tables=True).quotes
 
 
-def export_consolidated_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the consolidated table as CSV and return it as read back."""
+def export_consolidated_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the consolidated table as CSV and return it as read back.
+
+    All outputs go below ``output_dir``, by default a new folder in the shared one.
+    """
     from tickwright.plans import consolidate as plan
     from tickwright.sources.csv_sink import read_csv
 
     files, lines = _archive(spark, data_dir)
-    result = plan.consolidate(spark, files, lines)
+    result = plan.consolidate(spark, files, lines, run_dir=output_dir)
     return read_csv(spark, result.csv_path)
 
 
+# ---------------------------------------------------------------- securities
+
+
+def yearly_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and security: first and last session and share of trading days traded."""
+    return securities.yearly_code_coverage(clean.load_quote_history(_quotes(spark, data_dir)))
+
+
+def renamed_securities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a security's name, with the session on which the new name appears."""
+    return securities.renamed_securities(clean.load_quote_history(_quotes(spark, data_dir)))
+
+
+def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One open, high, low, close and volume bar per security and month."""
+    return securities.monthly_price_bars(clean.load_quote_history(_quotes(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- loose merge
 
 

@@ -35,7 +35,8 @@ REASON_NO_ROWS = "no row with a valid date"
 REASON_NO_DATA_LINE = "no data line"
 
 
-QUOTED_FIELD = r'^"((?:[^"]|"")*)"$'
+# The loops are possessive: they never step back, so a field of any length fits the stack.
+QUOTED_FIELD = r'^"((?:[^"]|"")*+)"$'
 
 
 def split_fields_raw(text: Column, sep: str) -> Column:
@@ -47,7 +48,7 @@ def split_fields_raw(text: Column, sep: str) -> Column:
     kept. An empty line is one empty field; a trailing separator adds one.
     """
     s = "\\t" if sep == "\t" else sep
-    pattern = f'{s}("(?:[^"]|"")*"(?={s}|$)|[^{s}]*)'
+    pattern = f'{s}("(?:[^"]|"")*+"(?={s}|$)|[^{s}]*)'
     return F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(pattern), 1)
 
 

@@ -73,10 +73,11 @@ def _line_pattern(number_token: str, allow_empty_name: bool) -> str:
     Name tokens are the tokens after the code that are not numeric, so the
     name ends at the first numeric token from the third on; that token must be
     followed by six more tokens. The revised layout also needs a non-empty name.
+    The name loop is possessive, so a line of any length fits the stack.
     """
     number = number_token[1:-1]
     word = rf"(?!(?:{number})(?: |$))[^ ]+ "
-    name = rf"((?:{word})*)" if allow_empty_name else rf"((?:{word})+)"
+    name = rf"((?:{word})*+)" if allow_empty_name else rf"((?:{word})++)"
     return rf"^[^ ]+ [^ ]+ {name}({number})(?: [^ ]+){{6}}(?: |$)"
 
 

@@ -47,6 +47,7 @@ def run_incremental(spark: SparkSession, files: DataFrame, lines: DataFrame, sta
     previous = store.latest_listing()
     listing_changed = previous is None or not (
         previous.select("file_path").exceptAll(listing.select("file_path")).isEmpty()
+        and listing.select("file_path").exceptAll(previous.select("file_path")).isEmpty()
     )
     if todo.isEmpty() and not listing_changed:
         log.info("no new or changed file; nothing to commit")
