@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm.common import load
+from tickwright.llm.common import load, stored
 
 # (host, path prefix, verdict): a rule holds for its host and all subdomains.
 RULES = [
@@ -85,6 +85,8 @@ def train_ratio_model(labelled: DataFrame) -> DataFrame:
     )
     totals = counts.groupBy(F.col("context").alias("of"), F.col("n").alias("of_n")).agg(F.sum("c0").alias("t0"), F.sum("c1").alias("t1"))
     counts = counts.join(totals, (F.col("context") == F.col("of")) & (F.col("n") == F.col("of_n"))).select("gram", "n", "c0", "c1", "t0", "t1")
+    # Every order of the model reads the counts again; written once, they keep the plans small.
+    counts = stored(counts, "gram-counts")
 
     def smoothed(flag: int, lower: Column | float) -> Column:
         return (F.col(f"c{flag}") + BACKOFF_WEIGHT * lower) / (F.col(f"t{flag}") + BACKOFF_WEIGHT)
@@ -94,7 +96,7 @@ def train_ratio_model(labelled: DataFrame) -> DataFrame:
         shorter = model.where(F.length("gram") == n - 1).select(F.col("gram").alias("ending"), F.col("p0").alias("q0"), F.col("p1").alias("q1"))
         longer = counts.where(F.col("n") == n).join(shorter, F.expr(f"right(gram, {n - 1})") == F.col("ending"))
         model = model.unionByName(longer.select("gram", smoothed(0, F.col("q0")).alias("p0"), smoothed(1, F.col("q1")).alias("p1")))
-    return model.select("gram", F.log(F.col("p1") / F.col("p0")).alias("ratio"))
+    return stored(model.select("gram", F.log(F.col("p1") / F.col("p0")).alias("ratio")), "ratio-model")
 
 
 def score_urls(urls: DataFrame, model: DataFrame, key: str) -> DataFrame:
@@ -134,7 +136,7 @@ def filter_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     accepted = F.col("hit.verdict") == "allow"
     address = F.concat("host", "path").alias("text")
     model = train_ratio_model(judged.where("hit is not null").select(address, accepted.alias("accepted")))
-    scores = score_urls(judged.select(F.xxhash64("host", "path").alias("address"), address).distinct(), model, "address")
+    scores = stored(score_urls(judged.select(F.xxhash64("host", "path").alias("address"), address).distinct(), model, "address"), "url-scores")
     scored = judged.withColumn("address", F.xxhash64("host", "path")).join(scores, "address", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
     threshold = calibrate(scored.where("hit is not null").select("score", accepted.alias("accepted")))
     by_model = F.when(F.col("score") >= F.col("threshold"), "allow").otherwise("block")
