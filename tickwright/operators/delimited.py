@@ -4,7 +4,7 @@ A file's dialect comes from one aggregation over its lines: whether every line
 is valid UTF-8, and its first line (the header). Cells are split by a
 quote-aware regular expression for the file's separator, so files with
 different separators and header orders are read in one pass: each line looks up
-its file's column positions in a per-file plan (broadcast after a size check)
+its file's column positions in a per-file plan
 instead of binding columns by position across files.
 """
 
@@ -17,7 +17,7 @@ from tickwright.functions.headers import clean_header, header_target
 from tickwright.functions.numbers import csv_float, csv_int
 from tickwright.functions.text import decode_as, drop_bom, is_valid_utf8, strip_trailing_cr
 from tickwright.schema import COUNT_COLUMNS, FLOAT_COLUMNS, QUOTE_COLUMNS
-from tickwright.session import broadcast_if, broadcast_if_small, with_columns_once
+from tickwright.session import with_columns_once
 
 # Separators tried in this order; the first that splits the header in two or more wins.
 SEPARATORS = [";", ",", "\t"]
@@ -178,15 +178,13 @@ def null_cell(cell: Column) -> Column:
     return F.when(~cell.isin(CSV_NULL_CELLS), cell)
 
 
-def split_data_lines(csv_lines: DataFrame, plans: DataFrame, small: bool | None = None) -> DataFrame:
-    """Data lines (after the header) of files that did not fail, split into cells.
+def split_data_lines(csv_lines: DataFrame, plans: DataFrame) -> DataFrame:
+    """Data lines (after the header) of the files that have a plan, split into cells.
 
     Lines with more fields than the header are dropped; missing trailing fields
     read as null.
     """
-    ok = plans.where(F.col("failure").isNull())
-    side = broadcast_if_small(ok) if small is None else broadcast_if(ok, small)
-    joined = csv_lines.join(side, "file_path", "inner").where(
+    joined = csv_lines.join(plans, "file_path", "inner").where(
         F.col("line_no") > F.col("header_line_no")
     )
     text = strip_trailing_cr(decode_as(F.col("raw"), F.col("encoding")))
@@ -200,9 +198,9 @@ def _cell(col: str) -> Column:
     return unquote(F.when(pos.isNotNull(), F.get(F.col("_cells"), pos - 1)))
 
 
-def coerce_csv_numbers(csv_lines: DataFrame, plans: DataFrame, small: bool | None = None) -> DataFrame:
+def coerce_csv_numbers(csv_lines: DataFrame, plans: DataFrame) -> DataFrame:
     """The CSV number rule applied to every distinct cell of the numeric columns."""
-    split = split_data_lines(csv_lines, plans, small)
+    split = split_data_lines(csv_lines, plans.where(F.col("failure").isNull()))
     numeric = [*FLOAT_COLUMNS, *COUNT_COLUMNS]
     cells = F.array(*[_cell(c) for c in numeric])
     values = split.select(F.explode(cells).alias("cell")).where(F.col("cell").isNotNull() & (F.col("cell") != ""))

@@ -39,16 +39,16 @@ from tickwright.schema import (
     LAYOUT_REVISED,
     QUOTE_COLUMNS,
 )
-from tickwright.session import broadcast_if, with_columns_once
+from tickwright.session import with_columns_once
 
 MEASURES = ["OUVERTURE", "CLOTURE", "PLUS_BAS", "PLUS_HAUT", "QUANTITE_NEGOCIEE", "NB_TRANSACTION", "CAPITAUX"]
 PLAN_COLUMNS = ["encoding", "separator", "columns", "header_line_no", "failure", *[f"pos_{c}" for c in QUOTE_COLUMNS]]
 
 
-def tag_lines(routed: DataFrame, csv_plans: DataFrame, small: bool) -> DataFrame:
+def tag_lines(routed: DataFrame, csv_plans: DataFrame) -> DataFrame:
     """Routed lines with their CSV file's plan (null for text files)."""
     plans = csv_plans.select("file_path", *PLAN_COLUMNS)
-    return routed.join(broadcast_if(plans, small), "file_path", "left")
+    return routed.join(plans, "file_path", "left")
 
 
 def _cell(col: str) -> Column:

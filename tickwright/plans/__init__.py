@@ -8,4 +8,4 @@ from pyspark.sql import DataFrame
 def write_reports(reports: dict[str, DataFrame], report_dir: str) -> None:
     """Write each report (a small table) as Parquet below ``report_dir``."""
     for name, df in reports.items():
-        df.write.mode("overwrite").parquet(f"{report_dir}/{name}")
+        df.write.parquet(f"{report_dir}/{name}")

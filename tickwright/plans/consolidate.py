@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tickwright.operators import clean, delimited, extract, ingest, quality, stats, text_quotes
 from tickwright.schema import LAYOUT_CSV, QUOTE_COLUMNS
 from tickwright.plans import write_reports
-from tickwright.session import MAX_BROADCAST_ROWS, new_run_dir
+from tickwright.session import new_run_dir, stored
 from tickwright.sources import archive
 from tickwright.sources.csv_sink import write_csv
 
@@ -40,24 +40,21 @@ class NoRowsExtracted(RuntimeError):
 class ArchiveExtraction:
     """The stages of an archive extraction, each built on first use.
 
-    Building a stage runs nothing except the size checks of the per-file tables
-    that are broadcast; the heavy work runs when a result is consumed.
+    The per-file tables are written when first needed, so the planner knows their
+    size; the heavy work runs when a result is consumed.
     """
 
     def __init__(self, routes: DataFrame, lines: DataFrame):
-        self.routes = routes.persist()
+        self.routes = routes
         self.lines = lines
-        # Every per-file side table is a subset of the routing table, so one
-        # count bounds them all.
-        self.small = self.routes.count() <= MAX_BROADCAST_ROWS
 
     @cached_property
     def file_profile(self) -> DataFrame:
         """Per routed file, from one aggregation over all lines: layout, line count,
         UTF-8 validity and first line. It serves the ledger's line counts and the
-        dialects of CSV files and of the loose merge (one row per file, kept)."""
-        tagged = archive.routed_lines(self.routes, self.lines, small=self.small)
-        return delimited.profile_files(tagged, by=["layout"]).persist()
+        dialects of CSV files and of the loose merge (one row per file, written)."""
+        tagged = archive.routed_lines(self.routes, self.lines)
+        return stored(delimited.profile_files(tagged, by=["layout"]), "file-profile")
 
     @cached_property
     def line_profile(self) -> DataFrame:
@@ -68,7 +65,7 @@ class ArchiveExtraction:
 
     @cached_property
     def decoded(self) -> DataFrame:
-        return archive.decode_archive_lines(self.routes, self.lines, small=self.small)
+        return archive.decode_archive_lines(self.routes, self.lines)
 
     @cached_property
     def data_lines(self) -> DataFrame:
@@ -76,7 +73,7 @@ class ArchiveExtraction:
 
     @cached_property
     def csv_lines(self) -> DataFrame:
-        return archive.routed_lines(self.routes, self.lines, layouts=[LAYOUT_CSV], small=self.small).select(
+        return archive.routed_lines(self.routes, self.lines, layouts=[LAYOUT_CSV]).select(
             "file_path", "line_no", "raw"
         )
 
@@ -91,24 +88,17 @@ class ArchiveExtraction:
 
     @cached_property
     def csv_plans(self) -> DataFrame:
-        return delimited.csv_file_plans(self.dialects).persist()
+        return stored(delimited.csv_file_plans(self.dialects), "csv-plans")
 
     def quotes(self, layouts: list[str] | None = None) -> DataFrame:
         """Extracted rows (with file and line) of the files of the given layouts, in one pass."""
-        routed = archive.routed_lines(self.routes, self.lines, layouts=layouts, small=self.small)
-        return extract.extract_quotes(extract.tag_lines(routed, self.csv_plans, self.small))
+        routed = archive.routed_lines(self.routes, self.lines, layouts=layouts)
+        return extract.extract_quotes(extract.tag_lines(routed, self.csv_plans))
 
     def extracted(self) -> DataFrame:
         """Every extracted row, with its file and line, before validation."""
         return self.quotes()
 
-    def release(self) -> None:
-        """Drop the kept per-file tables once the results built on them are written."""
-        for name in ("file_profile", "csv_plans"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
-        self.routes.unpersist()
-
 
 def extract_archive(routes: DataFrame, lines: DataFrame) -> ArchiveExtraction:
     """The extraction of every routed file (stages are built on first use)."""
@@ -138,7 +128,7 @@ class Consolidation:
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write a DataFrame as Parquet below the work folder and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -159,7 +149,7 @@ def consolidate(
     lists no quote file or no file yields a row.
     """
     run_dir = run_dir or new_run_dir(spark, "consolidation")
-    routes = archive.require_sources(archive.route_sources(files)).persist()
+    routes = archive.require_sources(archive.route_sources(files))
     ex = extract_archive(routes, lines)
     extracted = materialize(spark, ex.extracted(), f"{run_dir}/extracted")
     if extracted.isEmpty():

@@ -2,7 +2,7 @@
 
 Profile rows are every quote with SEANCE, CODE and VALEUR as stored and the
 close filled with zero; rows with invalid dates stay. All reports read one
-persisted projection of four columns.
+written projection of four columns.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from tickwright.functions.dates import strict_dmy_date
 from tickwright.operators import clean, distribution, quality, stats
 from tickwright.operators.clean import STRICT_DATE_SQL
 from tickwright.plans import write_reports
+from tickwright.session import stored
 from tickwright.sources.csv_sink import write_csv
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,7 @@ def profile_close_prices(quotes: DataFrame, export_path: str | None = None, repo
     """Run the whole-history profile; write the export as CSV and the reports as
     Parquet when paths are given."""
     selected = clean.select_analysis_columns(quotes)
-    rows = clean.profile_rows(selected).persist()
+    rows = stored(clean.profile_rows(selected), "profile-rows")
     reports = {
         "null_profile": quality.null_profile(selected),
         "describe_closes": stats.describe(rows, ["CLOTURE"]),

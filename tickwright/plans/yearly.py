@@ -19,6 +19,7 @@ from tickwright.operators.clean import ANALYSIS_ROWS_SQL
 from tickwright.operators.distribution import YEARLY_BOX_STATS_SQL
 from tickwright.operators.stats import TOP_CODES_BY_MEAN_CLOSE_PER_YEAR_SQL, YEARLY_SUMMARY_SQL
 from tickwright.plans import write_reports
+from tickwright.session import stored
 from tickwright.sources.csv_sink import write_csv
 
 log = logging.getLogger(__name__)
@@ -69,7 +70,7 @@ def analyze_years(quotes: DataFrame, export_path: str | None = None, report_dir:
     """Run the yearly analysis; write the export (rows with ANNEE) as CSV and the
     reports as Parquet when paths are given."""
     selected = clean.select_analysis_columns(quotes)
-    rows = clean.analysis_rows(selected).persist()
+    rows = stored(clean.analysis_rows(selected), "analysis-rows")
     filled = clean.fill_missing_values(selected)
     by = ["ANNEE"]
     reports = {

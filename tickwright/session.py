@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and the tables written there."""
 
 from __future__ import annotations
 
@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
-# Largest number of rows a per-file or per-group side table may have to be
-# broadcast. Rows of these tables are narrow (a path and a few short fields), so
-# this bounds the broadcast to a few hundred megabytes at most.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and written tables.
@@ -50,21 +45,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{base}/rdd-checkpoints")
 
 
-def broadcast_if(df: DataFrame, bounded: bool) -> DataFrame:
-    """Broadcast a side table whose row count is already known to be within bounds."""
-    return F.broadcast(df) if bounded else df
-
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """Write a table below the work folder and read it back.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a side table only after counting it; otherwise leave the join to
-    the planner (a shuffle join, with adaptive skew handling).
-
-    The table is persisted first so that the count and the join read it once.
+    Later stages then read the rows instead of computing them again, also after a
+    lost executor, and the planner knows the table's size in bytes.
     """
-    df = df.persist()
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    path = new_run_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def with_columns_once(df: DataFrame, columns: dict) -> DataFrame:
@@ -76,7 +65,5 @@ def with_columns_once(df: DataFrame, columns: dict) -> DataFrame:
     generated code. Producing the columns through a one-element generator keeps
     such filters above it.
     """
-    from pyspark.sql import functions as F
-
     packed = F.struct(*[c.alias(n) for n, c in columns.items()])
     return df.select("*", F.inline(F.array(packed)))

@@ -1,8 +1,7 @@
 """The source archive: its listing, the routing of files to parsers, its lines.
 
 The archive arrives as two tables: ``archive_files`` (one row per file) and
-``archive_lines`` (one row per physical line, raw bytes). Only the listing, a
-per-file table, is ever broadcast, and only after its size is checked.
+``archive_lines`` (one row per physical line, raw bytes).
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.paths import is_source_path, path_layout, path_year
 from tickwright.functions.text import decode_utf8_lenient, strip_ws
 from tickwright.schema import LAYOUT_CSV
-from tickwright.session import broadcast_if, broadcast_if_small, with_columns_once
+from tickwright.session import with_columns_once
 
 
 class NoSourceFiles(RuntimeError):
@@ -45,26 +44,23 @@ def route_sources(files: DataFrame) -> DataFrame:
     )
 
 
-def routed_lines(
-    routes: DataFrame, lines: DataFrame, layouts: list[str] | None = None, small: bool | None = None
-) -> DataFrame:
+def routed_lines(routes: DataFrame, lines: DataFrame, layouts: list[str] | None = None) -> DataFrame:
     """Lines of routed files, each tagged with its file's layout.
 
-    The per-file routing table is broadcast when its row count is within bounds
-    (``small``, or a count when not given); otherwise the join shuffles on the
-    path and adaptive execution splits the partitions of very large files.
+    Spark broadcasts the per-file routing table when its size in bytes allows it;
+    otherwise the join shuffles on the path and adaptive execution splits the
+    partitions of very large files.
     """
     r = routes.select("file_path", "layout")
     if layouts:
         r = r.where(F.col("layout").isin(layouts))
-    side = broadcast_if_small(r) if small is None else broadcast_if(r, small)
-    return lines.join(side, "file_path", "inner")
+    return lines.join(r, "file_path", "inner")
 
 
-def decode_archive_lines(routes: DataFrame, lines: DataFrame, small: bool | None = None) -> DataFrame:
+def decode_archive_lines(routes: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of the .txt sources as clean text: lenient UTF-8, stripped, non-empty."""
     text_routes = routes.where(F.col("layout") != LAYOUT_CSV)
-    tagged = routed_lines(text_routes, lines, small=small).select("file_path", "line_no", "layout", "raw")
+    tagged = routed_lines(text_routes, lines).select("file_path", "line_no", "layout", "raw")
     text = strip_ws(decode_utf8_lenient(F.col("raw")))
     decoded = with_columns_once(tagged, {"text": text}).drop("raw")
     return decoded.where(F.col("text") != "")

@@ -5,8 +5,8 @@ the DataFrame's partition order so that reading the parts in name order follows
 a preceding sort. Dates are written ``dd/MM/yyyy``; doubles in plain decimal
 notation (Spark would otherwise write ``1.23456785E7``) with the shortest digits
 that read back to the same double; a null is an empty field and an empty string
-is written ``""``; fields holding a separator, quote or line break are quoted,
-with quotes doubled.
+is written ``""``; fields holding a separator, quote, line break or surrounding
+blank are quoted, with quotes doubled.
 """
 
 from __future__ import annotations
@@ -22,18 +22,8 @@ DATE_FORMAT = "dd/MM/yyyy"
 # as an empty string while an unquoted empty field reads as null.
 _READ_NULL_MARKER = "\u0000"
 
-WRITE_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-}
+# Fields with a separator, a quote, a line break or a surrounding blank are quoted.
+NEEDS_QUOTES = r'[,"\r\n]|^\s|\s$'
 
 READ_OPTIONS = {
     "header": "true",
@@ -87,9 +77,29 @@ def format_for_csv(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def csv_line(df: DataFrame) -> Column:
+    """The CSV line of each row of a table of texts."""
+    fields = []
+    for name in df.columns:
+        text = F.col(f"`{name}`")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        fields.append(F.when(text.isNull(), "").when((text == "") | text.rlike(NEEDS_QUOTES), quoted).otherwise(text))
+    return F.concat_ws(",", *fields)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as a CSV folder with a header, overwriting the folder."""
-    format_for_csv(df).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write a table as a new CSV folder; fails when the folder exists.
+
+    The lines are built here and written as text, because the CSV writer does not quote
+    surrounding blanks. The first row of each partition brings its part's header line.
+    """
+    texts = format_for_csv(df)
+    first_of_part = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    line = csv_line(texts)
+    header = F.lit(",".join(texts.columns) + "\n")
+    texts.select(F.when(first_of_part, F.concat(header, line)).otherwise(line).alias("value")).write.text(path)
+    if df.sparkSession.read.text(path).isEmpty():
+        texts.limit(0).write.mode("append").option("header", "true").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = QUOTE_SCHEMA) -> DataFrame:

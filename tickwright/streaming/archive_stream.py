@@ -1,18 +1,13 @@
 """Consolidation and ingest ledger maintained while archive lines stream in.
 
-Lines of a file may arrive in any order and over many micro-batches (a CSV
-header after its data, a late line changing a file already seen). Each
-micro-batch:
-
-1. lands its lines below the state folder, partitioned by a hash bucket of the
-   file path (a replayed batch overwrites its own folder);
-2. re-extracts every file it touched from all landed lines of that file,
-   reading only the touched buckets;
-3. commits the extraction and ledger rows of those files as one epoch of a
-   :class:`SegmentStore`, keyed by the batch id.
-
-The consolidated table and the ledger are read from each file's latest epoch;
-the stream's checkpoint and the epoch commits make restarts exact.
+Lines of a file may arrive in any order and over many micro-batches. Lines of text
+bulletins stand alone: each is extracted once, with the batch that brings it, and its
+quote is appended. A CSV line needs its file's header and encoding, which may arrive
+later, so CSV lines are landed in buckets of their file path, and each batch extracts the
+CSV files that it touched again from all their landed lines.
+
+Every batch is one epoch of a :class:`SegmentStore`; with the stream's checkpoint this
+makes restarts exact.
 """
 
 from __future__ import annotations
@@ -20,21 +15,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.operators import ingest
 from tickwright.operators.delimited import REASON_NO_LINES
-from tickwright.operators.ingest import STATUS_FAILED
 from tickwright.plans import consolidate as plan
-from tickwright.session import broadcast_if_small
+from tickwright.schema import LAYOUT_CSV, QUOTE_COLUMNS
 from tickwright.sources import archive
 from tickwright.streaming.incremental import extract_files
 from tickwright.streaming.segments import EXTRACTED, FILES, LEDGER, SegmentStore
 
 LANDING_BUCKETS = 256
+LANDED = "landed_csv_lines"
+TEXT_ROWS = "text_rows"
+TEXT_LINES = "text_line_counts"
 
 
 def _bucket(path_col):
     return F.pmod(F.xxhash64(path_col), F.lit(LANDING_BUCKETS)).cast("int")
 
 
+def _routes(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The routing tables of the text bulletins and of the CSV files."""
+    routes = archive.route_sources(files)
+    return routes.where(F.col("layout") != LAYOUT_CSV), routes.where(F.col("layout") == LAYOUT_CSV)
+
+
 def run_line_stream(
     spark: SparkSession,
     lines_stream: DataFrame,
@@ -44,26 +48,25 @@ def run_line_stream(
 ):
     """Start (and, with ``available_now``, finish) the archive-line stream."""
     store = SegmentStore(spark, f"{state_dir}/store")
-    landed_root = f"{state_dir}/landed"
-    routes = archive.route_sources(files).persist()
+    text_routes, csv_routes = _routes(files)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("file_path", "line_no", "raw", _bucket(F.col("file_path")).alias("bucket"))
-        batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{landed_root}/batch={batch_id}")
-        touched = batch.select("file_path", "bucket").distinct().persist()
+        text = plan.extract_archive(text_routes, batch)
+        store.write(TEXT_ROWS, batch_id, text.extracted())
+        store.write(TEXT_LINES, batch_id, text.line_counts())
+        arrived = archive.routed_lines(csv_routes, batch)
+        arrived = arrived.select("file_path", "line_no", "raw", _bucket(F.col("file_path")).alias("bucket"))
+        store.write(LANDED, batch_id, arrived, partition_by="bucket")
+        touched = arrived.select("file_path", "bucket").distinct().persist()
         buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-        if not buckets:
-            store.commit(batch_id)
-            return
-        landed = spark.read.parquet(landed_root).where(F.col("bucket").isin(buckets))
-        touched_files = touched.select("file_path")
-        lines = landed.join(broadcast_if_small(touched_files), "file_path", "left_semi").select("file_path", "line_no", "raw")
-        touched_routes = routes.join(broadcast_if_small(touched_files), "file_path", "left_semi")
-        extracted, ledger, ex = extract_files(touched_routes, lines)
-        store.write(EXTRACTED, batch_id, extracted)
-        store.write(LEDGER, batch_id, ledger)
-        ex.release()
-        store.write(FILES, batch_id, touched_files.withColumn("modified_at", F.lit(None).cast("timestamp")))
+        if buckets:
+            landed = store.committed(LANDED, pending=batch_id).where(F.col("bucket").isin(buckets))
+            touched_files = touched.select("file_path")
+            lines = landed.join(touched_files, "file_path", "left_semi").select("file_path", "line_no", "raw")
+            extracted, ledger = extract_files(csv_routes.join(touched_files, "file_path", "left_semi"), lines)
+            store.write(EXTRACTED, batch_id, extracted)
+            store.write(LEDGER, batch_id, ledger)
+            store.write(FILES, batch_id, touched_files.withColumn("modified_at", F.lit(None).cast("timestamp")))
         store.commit(batch_id)
         touched.unpersist()
 
@@ -77,27 +80,39 @@ def run_line_stream(
 
 def streamed_quotes(spark: SparkSession, state_dir: str) -> DataFrame:
     """The consolidated (validated, sorted) table over the lines landed so far."""
-    rows = SegmentStore(spark, f"{state_dir}/store").current(EXTRACTED)
-    if rows is None:
+    store = SegmentStore(spark, f"{state_dir}/store")
+    text, csv = store.committed(TEXT_ROWS), store.current(EXTRACTED)
+    if text is None:
         raise plan.NoRowsExtracted("no line has been processed yet")
+    rows = text.select(*QUOTE_COLUMNS)
+    if csv is not None:
+        rows = rows.unionByName(csv.select(*QUOTE_COLUMNS))
     quotes = plan.validate_extracted(rows)
     return quotes.sort(*plan.consolidated_sort_keys(quotes))
 
 
 def streamed_ledger(spark: SparkSession, files: DataFrame, state_dir: str) -> DataFrame:
     """The ingest ledger over the lines landed so far; files without a line are failed."""
-    routes = archive.route_sources(files).select("file_path", "layout")
-    ledger = SegmentStore(spark, f"{state_dir}/store").current(LEDGER)
-    if ledger is not None:
-        known = routes.join(ledger.select("file_path", "rows", "status", "reason"), "file_path", "left")
-    else:
-        known = routes.withColumns(
-            {"rows": F.lit(None).cast("bigint"), "status": F.lit(None).cast("string"), "reason": F.lit(None).cast("string")}
-        )
-    return known.select(
+    store = SegmentStore(spark, f"{state_dir}/store")
+    text_routes, csv_routes = _routes(files)
+
+    def or_empty(table: DataFrame | None, schema: str) -> DataFrame:
+        return table if table is not None else spark.createDataFrame([], schema)
+
+    counts = or_empty(store.committed(TEXT_LINES), "file_path string, lines long")
+    text = ingest.ingest_ledger(
+        text_routes,
+        counts.groupBy("file_path").agg(F.sum("lines").alias("lines")),
+        or_empty(store.committed(TEXT_ROWS), "file_path string"),
+        spark.createDataFrame([], "file_path string, failure string"),
+    )
+    known = or_empty(store.current(LEDGER), "file_path string, rows long, status string, reason string")
+    csv = csv_routes.select("file_path", "layout").join(known.select("file_path", "rows", "status", "reason"), "file_path", "left")
+    csv = csv.select(
         "file_path",
         "layout",
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.col("status"), F.lit(STATUS_FAILED)).alias("status"),
+        F.coalesce(F.col("status"), F.lit(ingest.STATUS_FAILED)).alias("status"),
         F.when(F.col("status").isNull(), F.lit(REASON_NO_LINES)).otherwise(F.col("reason")).alias("reason"),
     )
+    return text.unionByName(csv)

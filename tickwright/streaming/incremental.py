@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickwright.operators import ingest
 from tickwright.plans import consolidate as plan
 from tickwright.schema import QUOTE_COLUMNS
-from tickwright.session import broadcast_if_small
+from tickwright.session import stored
 from tickwright.sources import archive
 from tickwright.streaming.segments import EXTRACTED, FILES, LEDGER, LISTING, SegmentStore
 
@@ -26,25 +26,24 @@ log = logging.getLogger(__name__)
 
 
 def extract_files(routes: DataFrame, lines: DataFrame):
-    """Extracted rows and ledger rows of the given routed files, and the
-    extraction itself (to release its kept tables once both are written)."""
+    """Extracted rows and ledger rows of the given routed files."""
     ex = plan.extract_archive(routes, lines)
     extracted = ex.extracted()
     ledger = ingest.ingest_ledger(routes, ex.line_counts(), extracted, ex.csv_plans)
-    return extracted, ledger, ex
+    return extracted, ledger
 
 
 def run_incremental(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str) -> int | None:
     """One run: commit the files whose (path, modified_at) is new. Returns the epoch, or None."""
     store = SegmentStore(spark, state_dir)
-    listing = archive.require_sources(archive.list_sources(files)).persist()
+    listing = archive.require_sources(archive.list_sources(files))
     versions = store.file_versions()
     if versions is None:
         todo = listing
     else:
         todo = listing.join(versions.select("file_path", "modified_at"), ["file_path", "modified_at"], "left_anti")
-    todo = todo.persist()
-    previous = store.latest_listing()
+    todo = stored(todo, "new-files")
+    previous = store.latest(LISTING)
     listing_changed = previous is None or not (
         previous.select("file_path").exceptAll(listing.select("file_path")).isEmpty()
         and listing.select("file_path").exceptAll(previous.select("file_path")).isEmpty()
@@ -54,11 +53,10 @@ def run_incremental(spark: SparkSession, files: DataFrame, lines: DataFrame, sta
         return None
     epoch = store.next_epoch()
     routes = archive.route_sources(todo.select("file_path", "modified_at"))
-    touched_lines = lines.join(broadcast_if_small(todo.select("file_path")), "file_path", "left_semi")
-    extracted, ledger, ex = extract_files(routes, touched_lines)
+    touched_lines = lines.join(todo.select("file_path"), "file_path", "left_semi")
+    extracted, ledger = extract_files(routes, touched_lines)
     store.write(EXTRACTED, epoch, extracted)
     store.write(LEDGER, epoch, ledger)
-    ex.release()
     store.write(FILES, epoch, todo.select("file_path", "modified_at"))
     store.write(LISTING, epoch, listing.select("file_path"))
     store.commit(epoch)
@@ -70,18 +68,17 @@ def current_quotes(spark: SparkSession, state_dir: str, validate: bool = True) -
     """The consolidated table over the files of the latest committed listing."""
     store = SegmentStore(spark, state_dir)
     rows = store.current(EXTRACTED)
-    listing = store.latest_listing()
+    listing = store.latest(LISTING)
     if rows is None or listing is None:
         raise plan.NoRowsExtracted("nothing has been committed yet")
-    rows = rows.join(broadcast_if_small(listing), "file_path", "left_semi")
+    rows = rows.join(listing, "file_path", "left_semi")
     quotes = plan.validate_extracted(rows) if validate else rows.select(*QUOTE_COLUMNS)
     return quotes.sort(*plan.consolidated_sort_keys(quotes))
 
 
 def current_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     """The ledger rows of every committed epoch, in commit order (the run history)."""
-    store = SegmentStore(spark, state_dir)
-    return store._committed(LEDGER)
+    return SegmentStore(spark, state_dir).committed(LEDGER)
 
 
 def consolidate_new_files(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 * yearly close statistics: a stateful aggregation keyed by year (sum, min,
   max, count), emitted in complete mode; each micro-batch writes a full
-  snapshot as one committed epoch, so a replayed batch rewrites the same
-  snapshot and readers always see a complete one.
+  snapshot as one committed epoch, so a replayed batch counts once and readers
+  always see a complete snapshot.
 * de-duplication: streaming ``dropDuplicates`` over all eleven columns (the
   state holds one key per distinct row, which a RocksDB state store keeps on
   disk) into an exactly-once Parquet file sink.
@@ -57,12 +57,9 @@ def run_yearly_close_stats(spark: SparkSession, quotes_stream: DataFrame, state_
 
 def yearly_close_stats_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """The latest committed snapshot as year, mean, min, max, count."""
-    store = SegmentStore(spark, f"{state_dir}/output")
-    epochs = store.committed_epochs()
-    schema = "year int, mean double, min double, max double, count bigint"
-    if not epochs:
-        return spark.createDataFrame([], schema)
-    snap = spark.read.parquet(f"{state_dir}/output/{SNAPSHOT}/epoch={max(epochs)}")
+    snap = SegmentStore(spark, f"{state_dir}/output").latest(SNAPSHOT)
+    if snap is None:
+        return spark.createDataFrame([], "year int, mean double, min double, max double, count bigint")
     return snap.select(
         "year", (F.col("sum") / F.col("count")).alias("mean"), "min", "max", F.col("count").cast("bigint")
     )

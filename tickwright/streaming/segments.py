@@ -1,26 +1,24 @@
-"""A log-structured store of per-file extraction results.
-
-Each run (a micro-batch of a stream, or one run of the incremental job) writes
-an *epoch*: the complete extraction of the files it touched, their ledger rows,
-and which version of each file it read. An epoch becomes visible only when its
-commit marker is written, after everything else; a replayed or interrupted
-epoch simply overwrites its own folders. Readers take, for every file, the rows
-of its latest committed epoch, so a file re-delivered or completed later
-replaces what it contributed before, and nothing is lost or counted twice.
-
-Work per epoch is proportional to the files it touches; reading the current
-state is one scan of the epochs plus a join with a per-file table.
+"""A log-structured store of extraction results.
+
+Each run (a micro-batch of a stream, or one run of the incremental job) writes an
+*epoch*. Every attempt at an epoch writes into folders of its own, and its commit marker
+is written last. Readers join with the markers, so what an interrupted attempt left
+behind is never read and never has to be removed; of two complete attempts at an epoch,
+which hold the same rows, one counts.
+
+Two kinds of tables live here: those whose epochs add up (``committed``), and those where
+a file's latest epoch replaces its earlier ones (``current``).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tickwright.session import broadcast_if_small
-
 EXTRACTED = "extracted"
 LEDGER = "ledger"
 FILES = "files"
@@ -42,42 +40,47 @@ class SegmentStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attempt = f"try-{uuid.uuid4().hex}"
 
-    def _path(self, kind: str, epoch: int | None = None) -> str:
-        base = f"{self.root}/{kind}"
-        return base if epoch is None else f"{base}/epoch={epoch}"
-
-    def committed_epochs(self) -> list[int]:
-        """Epoch numbers whose commit marker exists (a handful of small files)."""
-        commits = read_or_none(self.spark, self._path(COMMITS))
-        if commits is None:
-            return []
-        return sorted(r[0] for r in commits.select("epoch").distinct().collect())
-
-    def next_epoch(self) -> int:
-        done = self.committed_epochs()
-        return (max(done) + 1) if done else 0
-
-    def write(self, kind: str, epoch: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self._path(kind, epoch))
+    def write(self, kind: str, epoch: int, df: DataFrame, partition_by: str | None = None) -> None:
+        df.write.parquet(f"{self.root}/{kind}/epoch={epoch}/attempt={self.attempt}", partitionBy=partition_by)
 
     def commit(self, epoch: int) -> None:
         """Make an epoch visible: its marker is the last thing written."""
-        marker = self.spark.range(1).select(F.lit(epoch).cast("long").alias("epoch"))
-        marker.write.mode("overwrite").parquet(self._path(COMMITS, epoch))
+        self.write(COMMITS, epoch, self.spark.range(1))
 
-    def _committed(self, kind: str) -> DataFrame | None:
-        epochs = self.committed_epochs()
-        if not epochs:
-            return None
-        df = read_or_none(self.spark, self._path(kind))
-        if df is None:
+    def _commits(self) -> DataFrame | None:
+        """(epoch, attempt) of every committed epoch."""
+        markers = read_or_none(self.spark, f"{self.root}/{COMMITS}")
+        return None if markers is None else markers.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+
+    def last_epoch(self) -> int | None:
+        commits = self._commits()
+        return None if commits is None else commits.agg(F.max("epoch")).first()[0]
+
+    def next_epoch(self) -> int:
+        last = self.last_epoch()
+        return 0 if last is None else last + 1
+
+    def committed(self, kind: str, pending: int | None = None) -> DataFrame | None:
+        """Rows of ``kind`` from all committed epochs, and from this attempt at epoch ``pending``."""
+        visible = self._commits()
+        if pending is not None:
+            own = self.spark.range(1).select(F.lit(pending).alias("epoch"), F.lit(self.attempt).alias("attempt"))
+            visible = own if visible is None else visible.where(F.col("epoch") != pending).unionByName(own)
+        rows = read_or_none(self.spark, f"{self.root}/{kind}")
+        if visible is None or rows is None:
             return None
-        return df.where(F.col("epoch").isin(epochs))
+        return rows.join(visible, ["epoch", "attempt"], "left_semi").drop("attempt")
+
+    def latest(self, kind: str) -> DataFrame | None:
+        """Rows of ``kind`` from the last committed epoch."""
+        rows = self.committed(kind)
+        return None if rows is None else rows.where(F.col("epoch") == self.last_epoch()).drop("epoch")
 
     def file_versions(self) -> DataFrame | None:
         """Per file: the latest committed epoch that touched it, and what it read."""
-        files = self._committed(FILES)
+        files = self.committed(FILES)
         if files is None:
             return None
         latest = Window.partitionBy("file_path").orderBy(F.col("epoch").desc())
@@ -85,17 +88,8 @@ class SegmentStore:
 
     def current(self, kind: str) -> DataFrame | None:
         """Rows of ``kind`` from each file's latest committed epoch."""
-        rows = self._committed(kind)
+        rows = self.committed(kind)
         versions = self.file_versions()
         if rows is None or versions is None:
             return None
-        return rows.join(broadcast_if_small(versions.select("file_path", "epoch")), ["file_path", "epoch"], "left_semi")
-
-    def latest_listing(self) -> DataFrame | None:
-        epochs = self.committed_epochs()
-        listing = read_or_none(self.spark, self._path(LISTING))
-        if not epochs or listing is None:
-            return None
-        present = listing.where(F.col("epoch").isin(epochs))
-        last = present.agg(F.max("epoch")).scalar()
-        return present.where(F.col("epoch") == last).drop("epoch")
+        return rows.join(versions.select("file_path", "epoch"), ["file_path", "epoch"], "left_semi")
