@@ -20,39 +20,50 @@ MIN_PLAIN = 5
 
 # Units of measure and currency, as written after a number.
 UNITS = "mm|cm|m|km|g|kg|mg|lb|oz|ml|l|s|ms|min|h|hours?|days?|weeks?|months?|years?|miles?|meters?|metres?|feet|ft|inches|dollars?|euros?|cents?|percent|%|usd|eur"
-NUMBER = "[0-9]+(?:[.,:/][0-9]+)*"
+# What may follow the first digit of a number.
+NUMBER_REST = "[0-9]*(?:[.,:/][0-9]+)*"
+
+
+PUNCTUATION = r"[.,;:!?\"'()]"
 
 
 def words(text: Column) -> Column:
-    """The words of a text with their punctuation, split at white space."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
+    """The words of a text with their punctuation, split at white space; punctuation alone is no word."""
+    return F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: ~w.rlike(f"^{PUNCTUATION}*$"))
 
 
 def template_words(text: Column) -> Column:
-    """One template word per word of ``words``: lower-case without surrounding punctuation.
+    """One template word per word of ``words``: lower-case without the punctuation behind it.
 
     A number becomes ``<n>``, a unit after a number ``<u>``, and a capitalised word that
-    does not start a sentence ``<x>``. Every replacement keeps the number of words.
+    does not start a sentence ``<x>``. Every replacement keeps the number of words. The
+    patterns test what stands before a word last, as most positions fail without that.
     """
-    marked = F.concat(F.lit("\n"), F.coalesce(text, F.lit("")))
-    marked = F.regexp_replace(marked, r"(?<=[^\s.!?:][ ]{1,3})\p{Lu}\p{Ll}[^\s]*", "<x>")
+    text = F.coalesce(text, F.lit(""))
+    marked = F.regexp_replace(text, r"\p{Lu}\p{Ll}(?<=[^\s.!?:][ ]{1,3}..)\S*", "<x>")
     marked = F.when(
-        F.coalesce(text, F.lit("")).rlike("[0-9]"),
+        text.rlike("[0-9]"),
         F.regexp_replace(
-            F.regexp_replace(marked, rf"(?<!\S)[$€£(\"']?{NUMBER}%?[.,;:!?)\"']*(?!\S)", "<n>"),
-            rf"(?i)(?<=<n>\s)(?:{UNITS})[.,;:!?)]*(?!\S)", "<u>",
+            F.regexp_replace(marked, rf"[$€£(\"']?[0-9](?<=(?<!\S)[$€£(\"']?[0-9]){NUMBER_REST}%?{PUNCTUATION}*(?!\S)", "<n>"),
+            rf"(?i)(<n>\s)(?:{UNITS}){PUNCTUATION}*(?!\S)", "$1<u>",
         ),
     ).otherwise(marked)
-    plain = F.regexp_replace(F.lower(marked), r"[.,;:!?\"'()]+(?=\s|$)", "")
-    return words(plain)
+    ended = F.concat(F.lower(marked), F.lit(" "))
+    return F.filter(F.split(ended, rf"{PUNCTUATION}*\s+"), lambda w: w != "")
 
 
 def _windows(table: DataFrame, key: str) -> DataFrame:
-    """(key, position, window hash) of every run of WINDOW template words."""
-    grams = F.transform(
-        F.sequence(F.lit(1), F.size("t") - (WINDOW - 1)), lambda i: F.xxhash64(F.slice("t", i, F.lit(WINDOW)))
+    """(key, position, window hash) of every run of WINDOW template words.
+
+    Each word is hashed once. Short texts have no positions to explode; a filter on their
+    size would be pushed down to the scan and compute the templates twice.
+    """
+    starts = F.when(F.size("t") >= WINDOW, F.sequence(F.lit(0), F.size("t") - WINDOW))
+    return (
+        table.select(key, F.transform("t", lambda w: F.xxhash64(w)).alias("t"))
+        .select(key, "t", F.explode(starts).alias("pos"))
+        .select(key, "pos", F.xxhash64(*[F.get("t", F.col("pos") + k) for k in range(WINDOW)]).alias("h"))
     )
-    return table.where(F.size("t") >= WINDOW).select(key, F.posexplode(grams).alias("pos", "h"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
