@@ -160,12 +160,14 @@ def test_toxicity_points_at_the_sentence(spark):
     rng = random.Random(2)
     plain = lambda: " ".join(rng.choice(["sun", "rain", "tree", "road", "milk", "song"]) for _ in range(6))
     texts = [". ".join([plain(), plain() + " grob" * (i % 4 == 0), plain()]) for i in range(400)]
-    model = toxicity.fit(texts, [int(i % 4 == 0) for i in range(400)])
+    labelled = spark.createDataFrame([(t, int(i % 4 == 0)) for i, t in enumerate(texts)] + [(None, 0)], "text string, toxic int")
+    model = toxicity.fit(labelled)
     docs = spark.createDataFrame([(1, "milk and sun. you grob thing. tree"), (2, "milk and sun"), (3, None), (4, "")], "doc_id long, text string")
     got = {r.doc_id: r for r in toxicity.score_documents(docs, model, offending=True).collect()}
     assert got[1].score > 0.9 and got[1].offending == ["you grob thing"]
     assert all(got[i].score < toxicity.THRESHOLD and got[i].offending == [] for i in (2, 3, 4))
-    assert toxicity.fit([], []).score("x") == 0.0
+    assert toxicity.fit(labelled.limit(0)).score("x") == 0.0
+    assert toxicity.fit(labelled.where("toxic = 1")).score("x") == 1.0
 
 
 def test_license_scan(spark):

@@ -1,8 +1,8 @@
 """Byte-level BPE through tables of distinct words.
 
-Each task splits its documents into words with array operations, encodes every distinct
-word once, and joins the ids back by word position. Decoding looks
-every id up in the table of pieces.
+Each Python worker splits its documents into words with array operations, encodes every
+distinct word once, and joins the ids back by word position. Decoding looks every id up in
+the table of pieces.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from tickwright.llm.hashing import mix
 
 VOCABULARY = "byte_bpe_50k.json"
 BLOCK_CHARS = 1 << 20
-# A task's word table starts afresh beyond this many words, which bounds its memory.
+# A word table starts afresh beyond this many words, which bounds its memory.
 MAX_WORDS = 1_000_000
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -95,6 +95,7 @@ class WordTableEncoder:
         pieces = {i: bytes(byte_of[c] for c in piece) for piece, i in data["model"]["vocab"].items()}
         pieces |= {i: content.encode() for content, i in self.special.items()}
         self.pieces = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
+        self.numbers = [str(i) for i in range(len(self.pieces))]
         self._forget()
 
     def _forget(self) -> None:
@@ -161,6 +162,16 @@ class WordTableEncoder:
         """The text of a token sequence; bytes that are not UTF-8 become U+FFFD."""
         return b"".join([self.pieces[i] for i in ids.tolist()]).decode("utf-8", "replace")
 
+    def listed(self, ids: np.ndarray) -> str:
+        """The decimal ids, joined by commas."""
+        return ",".join(map(self.numbers.__getitem__, ids.tolist()))
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str) -> WordTableEncoder:
+    """One encoder per Python worker, so that its word table serves all tasks the worker runs."""
+    return WordTableEncoder(vocabulary)
+
 
 def _blocks(texts: list[str]):
     start, size = 0, 0
@@ -173,11 +184,10 @@ def _blocks(texts: list[str]):
 
 def _run(docs: DataFrame, vocabulary: str, row, schema: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    encoders: list[WordTableEncoder] = []
 
     def apply(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = encoders[0] if encoders else WordTableEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for pdf in batches:
             texts = [t or "" for t in pdf["text"]]
             rows = [row(encoder, ids) for _, block in _blocks(texts) for ids in encoder.encode(block)]
@@ -207,7 +217,6 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count, digest of the ids and digest of the decoded text of every document."""
 
     def digests(encoder: WordTableEncoder, ids: np.ndarray):
-        listed = ",".join(map(str, ids.tolist())).encode()
-        return len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(encoder.decode(ids).encode()).hexdigest()
+        return len(ids), hashlib.sha256(encoder.listed(ids).encode()).hexdigest(), hashlib.sha256(encoder.decode(ids).encode()).hexdigest()
 
     return _run(load(spark, data_dir, "documents"), read_vocabulary(), digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -37,7 +37,8 @@ MIN_CONTAINMENT = 0.8
 # A window of up to twice a notice's length that holds 80 % of it has a Jaccard similarity
 # of 0.4 or more with it; 16 bands of one row then miss it with a chance of 0.6**16 < 0.0003.
 BANDS = 16
-_SEEDS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
+# Multiplying by an odd number reorders shingle hashes, which are random already.
+_FACTORS = mix(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def template_index(templates: dict[str, str]) -> dict[tuple[int, int], list[tuple[str, np.ndarray]]]:
@@ -52,15 +53,6 @@ def template_index(templates: dict[str, str]) -> dict[tuple[int, int], list[tupl
     return dict(index)
 
 
-def _window_minima(hashes: np.ndarray, length: int) -> np.ndarray:
-    """The minimum of every run of ``length`` (a power of two) values; runs at the end are shorter."""
-    out, step = hashes.copy(), 1
-    while step < length:
-        out[:-step] = np.minimum(out[:-step], out[step:])
-        step *= 2
-    return out
-
-
 def scan_slice(data: np.ndarray, offsets: np.ndarray, index: dict) -> list[tuple[int, str, float, int]]:
     """(text number, license, containment, first shingle) of all notices in one slice of texts."""
     words, word_ranges = word_hashes(data, offsets)
@@ -71,14 +63,19 @@ def scan_slice(data: np.ndarray, offsets: np.ndarray, index: dict) -> list[tuple
             continue
         lengths = {n: templates for (s, n), templates in index.items() if s == size}
         tried = set()
-        for seed in _SEEDS:
-            hashes = mix(shingles ^ seed)
-            for length, templates in lengths.items():
-                wanted = np.array([mix(t ^ seed).min() for _, t in templates])
+        # A window of one shingle has the same smallest shingle in every band.
+        for band, factor in enumerate(_FACTORS if max(lengths) > 1 else _FACTORS[:1]):
+            minima, covered = shingles * factor, 1
+            for length in sorted(lengths):
+                while covered < length:  # windows at the end of the slice stay shorter
+                    minima[:-covered] = np.minimum(minima[:-covered], minima[covered:])
+                    covered *= 2
+                if length == 1 and band:
+                    continue
+                wanted = np.array([(template * factor).min() for _, template in lengths[length]])
                 flags = np.zeros(1 << 16, dtype=bool)
-                flags[(wanted >> np.uint64(48)).astype(np.int64)] = True
-                minima = _window_minima(hashes, length)
-                for at in np.flatnonzero(flags[(minima >> np.uint64(48)).astype(np.int64)]).tolist():
+                flags[(wanted >> np.uint64(48)).view(np.int64)] = True
+                for at in np.flatnonzero(flags[(minima >> np.uint64(48)).view(np.int64)]).tolist():
                     for k in np.flatnonzero(wanted == minima[at]).tolist():
                         tried.add((at, length, k))
         for at, length, k in sorted(tried):

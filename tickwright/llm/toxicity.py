@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm.common import load
+from tickwright.llm.common import load, stored
 
 # The model is fitted on at most this many labelled documents, taken in order of a hash
 # of their id. Scoring always covers every document.
@@ -53,34 +54,56 @@ class SentenceModel:
         return min(1.0, max(0.0, 1.0 - clean))
 
 
-def fit(texts: list[str], labels: list[int]) -> SentenceModel:
-    """Fit the model on labelled documents; equal texts count once.
+def count_words(labelled: DataFrame) -> DataFrame:
+    """(word, seen, toxic): in how many documents, and toxic ones, each word stands."""
+
+    def apply(batches):
+        for pdf in batches:
+            seen, toxic = Counter(), Counter()
+            for text, label in zip(pdf["text"], pdf["toxic"], strict=True):
+                words = set(WORD.findall((text or "").lower()))
+                seen.update(words)
+                if label:
+                    toxic.update(words)
+            yield pd.DataFrame({"word": list(seen), "seen": list(seen.values()), "toxic": [toxic[w] for w in seen]})
+
+    counts = labelled.mapInPandas(apply, "word string, seen long, toxic long")
+    return counts.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
+
+
+def known_sentences(labelled: DataFrame, words: list[str]) -> DataFrame:
+    """(toxic, sizes, hits) per document: the known words of each sentence that has some, as numbers."""
+
+    def apply(batches):
+        column = {w: i for i, w in enumerate(words)}
+        for pdf in batches:
+            found = [[sorted(column[w] for w in hit) for s in sentence_words(t) if (hit := column.keys() & s)] for t in pdf["text"]]
+            yield pd.DataFrame({"toxic": pdf["toxic"], "sizes": [list(map(len, d)) for d in found], "hits": [list(chain.from_iterable(d)) for d in found]})
+
+    return labelled.mapInPandas(apply, "toxic int, sizes array<int>, hits array<int>")
+
+
+def fit(labelled: DataFrame) -> SentenceModel:
+    """Fit the model on labelled documents (text, toxic 0 or 1); equal texts count once.
 
     Known words are those that stand in clearly more toxic documents than chance allows.
-    Without documents of both labels every score is the share of toxic ones.
+    Texts are read by Spark tasks; only the numbers of the known words in each sentence come
+    to the driver. Without documents of both labels every score is the share of toxic ones.
     """
-    rows = dict(zip(texts, labels, strict=True))
-    docs, y = [sentence_words(t) for t in rows], np.array(list(rows.values()), dtype=float)
-    base = float(y.mean()) if len(y) else 0.0
+    labelled = labelled.groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(F.max("toxic").cast("int").alias("toxic"))
+    labelled = stored(labelled, "labelled-documents")
+    base = float(labelled.agg(F.avg("toxic")).first()[0] or 0)
     if base in (0.0, 1.0):
         return SentenceModel({}, 0.0, base)
-    seen, toxic = Counter(), Counter()
-    for sentences, label in zip(docs, y, strict=True):
-        words = set().union(*sentences)
-        seen.update(words)
-        if label:
-            toxic.update(words)
-    surplus = {w: (n - seen[w] * base) / (seen[w] * base * (1 - base)) ** 0.5 for w, n in toxic.items() if seen[w] >= MIN_DOCUMENTS}
-    words = sorted((w for w, z in surplus.items() if z >= 4), key=lambda w: (-surplus[w], w))[:MAX_WORDS]
-    column = {w: i for i, w in enumerate(words)}
-    entry_row, entry_word, row_doc = [], [], []
-    for d, sentences in enumerate(docs):
-        for s in sentences:
-            if hit := column.keys() & s:
-                entry_row += [len(row_doc)] * len(hit)
-                entry_word += [column[w] for w in sorted(hit)]
-                row_doc.append(d)
-    entry_row, entry_word, row_doc = (np.array(x, dtype=np.int64) for x in (entry_row, entry_word, row_doc))
+    surplus = (F.col("toxic") - F.col("seen") * base) / F.sqrt(F.col("seen") * (base * (1 - base)))
+    frequent = count_words(labelled).where((F.col("toxic") > 0) & (F.col("seen") >= MIN_DOCUMENTS)).withColumn("surplus", surplus)
+    words = [r.word for r in frequent.where("surplus >= 4").orderBy(F.desc("surplus"), "word").limit(MAX_WORDS).collect()]
+    rows = sorted(known_sentences(labelled, words).collect())
+    y = np.array([r.toxic for r in rows], dtype=float)
+    sizes = np.array([n for r in rows for n in r.sizes], dtype=np.int64)
+    entry_word = np.array([w for r in rows for w in r.hits], dtype=np.int64)
+    entry_row = np.repeat(np.arange(len(sizes)), sizes)
+    row_doc = np.repeat(np.arange(len(rows)), [len(r.sizes) for r in rows])
     theta = np.concatenate((np.ones(len(words)), [-2.0, np.log(base / 4)]))
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, STEPS + 1):
@@ -107,8 +130,7 @@ def train(docs: DataFrame, labels: DataFrame) -> SentenceModel:
     """Fit on the labelled documents that are not held out, at most MAX_TRAINING_DOCUMENTS."""
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct()
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(MAX_TRAINING_DOCUMENTS)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toPandas().sort_values(["text", "toxic"])
-    return fit([t or "" for t in rows["text"]], rows["toxic"].tolist())
+    return fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def score_documents(docs: DataFrame, model: SentenceModel, offending: bool = False) -> DataFrame:
