@@ -135,14 +135,19 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     texts have no shingles and link with nothing. Rows must have a doc_id.
     """
     profile = stored(profile_sets(docs, words, percent), "set-profiles")
+    # Similar sets share many blocks, so many lists have the same members. Such lists are
+    # named by their members and become one.
     listed = profile.where("keys is not null").select(F.explode("keys").alias("key"), "class")
     everyone = Window.partitionBy("key")
     live = (
         listed.withColumn("least", F.min("class").over(everyone))
         .withColumn("most", F.max("class").over(everyone))
         .withColumn("entries", F.count("*").over(everyone))
+        .withColumn("mixed", F.bit_xor(F.xxhash64("class")).over(everyone))
+        .withColumn("summed", F.sum(F.shiftrightunsigned(F.xxhash64("class"), 32)).over(everyone))
         .where("least <> most")
-        .select("key", "class", "entries")
+        .select(F.xxhash64("entries", "mixed", "summed").alias("key"), "class", "entries")
+        .distinct()
     )
     live = stored(live, "shared-lists")
     sketches = profile.where("sketch is not null").join(live.select("class").distinct(), "class", "left_semi").groupBy("class").agg(F.min("sketch").alias("sketch"))
