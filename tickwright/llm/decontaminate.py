@@ -89,7 +89,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = stored(hits.distinct(), "template-hits")
     # The matched stretch of each document is read again only where windows matched.
     per_doc = hits.groupBy("doc_id").agg(F.collect_set("pos").alias("at"))
-    found = docs.select("doc_id", "text").join(per_doc, "doc_id").select("doc_id", "at", words(F.col("text")).alias("w"))
+    matched = docs.select("doc_id", "text").join(broadcast_counted(per_doc.select("doc_id")), "doc_id", "left_semi")
+    found = matched.join(per_doc, "doc_id").select("doc_id", "at", words(F.col("text")).alias("w"))
     spans = found.select("doc_id", F.explode(F.transform("at", lambda p: F.struct(p.alias("pos"), F.slice("w", p + 1, F.lit(WINDOW)).alias("doc_words")))).alias("s"))
     aligned = hits.join(spans.select("doc_id", "s.pos", "s.doc_words").distinct(), ["doc_id", "pos"]).join(item_windows, ["h", "item_id", "item_pos"])
     slots = F.filter(
