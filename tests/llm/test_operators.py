@@ -127,6 +127,17 @@ def test_boilerplate_lines(spark):
     assert got[20] == (None, 0) and got[21] == ("", 0)
 
 
+def test_boilerplate_at_the_end_and_in_blocks(spark):
+    copy = "\n".join(f"line {k} of an article" for k in range(9))
+    rows = [(i, f"own line {i}\nLast footer", "en", f"s{i}", 0) for i in range(4)]
+    rows += [(10 + i, f"own text {i}\nHome\nAbout us\nContact", "en", f"s{i}", 0) for i in range(4)]
+    rows += [(20 + i, f"{copy}\nprinted by site {i}\nLast footer", "en", f"s{i}", 0) for i in range(4)]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.remove_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got[2] == ("own line 2", 1)
+    assert got[12] == ("own text 2", 3)
+    assert got[22] == (f"{copy}\nprinted by site 2", 1)
+
+
 def test_decontamination_finds_changed_figures(spark):
     # Questions made up for the test.
     question = "On monday morning Tom buys 12 red apples for 3 dollars and then Tom sells 12 of them"
