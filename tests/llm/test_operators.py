@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tickwright.llm import bpe, decontaminate, embedding_dedup, license_scan, line_dedup, ngram_join, tool_chat, toxicity, url_filter, warc
@@ -69,6 +70,19 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(r.kept == (i == want[i]) for i, r in got.items())
 
 
+def test_embedding_pairs_in_a_dense_topic(spark):
+    # All vectors have a cosine of about 0.9 with each other; 1,000 pairs have about 0.96.
+    rng, n = np.random.default_rng(7), 12_000
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    rest = unit(rng.standard_normal((n, 128)))
+    rest[1000:2000] = unit(0.6 * rest[:1000] + 0.8 * rest[1000:2000])
+    vectors = unit(np.sqrt(0.9) * unit(rng.standard_normal(128)) + np.sqrt(0.1) * rest)
+    links = [(a, b) for a in range(n) for b in (a + 1 + np.flatnonzero(vectors[a + 1 :] @ vectors[a] >= 0.95)).tolist()]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": list(vectors)}))
+    assert len(links) > 500
+    assert {r.vec_id: r.component_id for r in embedding_dedup.find_duplicates(table).collect()} == components(range(n), links)
+
+
 def test_bpe_equals_the_tokenizer_library():
     encoder = bpe.WordTableEncoder(bpe.read_vocabulary())
     rng = random.Random(1)

@@ -1,9 +1,11 @@
 """Near-duplicate embeddings by sorted projection passes.
 
 Each pass hashes every vector to a string of random-hyperplane signs, sorts by it, and
-compares each vector with a window of neighbours. Verified pairs of all passes are united.
-The number of passes follows from the number of vectors, so that a pair at the threshold
-is missed with a chance below MISS at any size.
+compares each vector with a window of neighbours. Vectors that share the first signs form
+a run; a run longer than the window, as a dense topic makes them, is compared in full, in
+blocks. Verified pairs of all passes are united. The number of passes follows from the
+number of vectors, so that a pair at the threshold is missed with a chance below MISS at
+any size and however the vectors are spread.
 """
 
 from __future__ import annotations
@@ -16,17 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm.blocks import LINKS, each_unit, in_units, spanning_links
-from tickwright.llm.common import connected_components, load, stored
+from tickwright.llm.common import broadcast_counted, connected_components, load, stored
 
 WINDOW = 256
 MISS = 1e-5
 BLOCK = 512
+# Members of a long run are copied once per block of this many, so large blocks move less.
+RUN_BLOCK = 8192
+SIGNS = 62
+
+
+def run_signs(vectors: int) -> int:
+    """First signs that vectors of a run share: evenly spread runs fill half a window at most."""
+    return max(math.ceil(math.log2(max(vectors, 1) / WINDOW)) + 1, 1)
 
 
 def passes_needed(vectors: int, cosine: float) -> int:
-    """Passes after which a pair at the threshold has shared a window with a chance of 1 - MISS."""
-    same_sign = 1 - math.acos(cosine) / math.pi
-    together = same_sign ** max(math.log2(max(vectors, 1) / WINDOW) + 1, 1)
+    """Passes after which a pair at the threshold has shared a run with a chance of 1 - MISS."""
+    together = (1 - math.acos(cosine) / math.pi) ** run_signs(vectors)
     return math.ceil(math.log(MISS) / math.log(1 - together))
 
 
@@ -61,16 +70,18 @@ def unit_vectors(table: DataFrame) -> DataFrame:
 
 
 def _codes(batches, passes: int):
-    """One row per vector and pass with its sign string, packed in a long."""
+    """Every vector with its sign strings of all passes, each packed in a long."""
     for batch in batches:
         dims = batch.column("dim").to_numpy()
         for dim in np.unique(dims):
             part = batch.filter(pa.array(dims == dim))
             x, n = _vectors(part.column("unit"))
+            codes = np.empty((n, passes), np.int64)
             for k in range(passes):
-                planes = np.random.default_rng([k, int(dim)]).standard_normal((int(dim), 62))
-                code = ((x @ planes) > 0) @ (1 << np.arange(61, -1, -1, dtype=np.int64))
-                yield pa.RecordBatch.from_arrays([part.column("vec_id"), part.column("dim"), part.column("unit"), pa.array(np.full(n, k, np.int32)), pa.array(code)], names=["vec_id", "dim", "unit", "pass", "code"])
+                planes = np.random.default_rng([k, int(dim)]).standard_normal((int(dim), SIGNS))
+                codes[:, k] = ((x @ planes) > 0) @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64))
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * passes), pa.array(codes.ravel()))
+            yield pa.RecordBatch.from_arrays([part.column("vec_id"), part.column("dim"), part.column("unit"), lists], names=["vec_id", "dim", "unit", "codes"])
 
 
 def _compare_windows(batches, cosine: float):
@@ -92,6 +103,35 @@ def _compare_windows(batches, cosine: float):
                     yield pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[right])], schema=LINKS)
 
 
+def _compare_all(unit: pa.Table, cosine: float) -> pa.RecordBatch | None:
+    """Spanning links among all vectors of a unit."""
+    x, n = _vectors(unit.column("unit_vector"))
+    found = []
+    for start in range(0, n, BLOCK):
+        left, right = np.nonzero(np.triu(x[start : start + BLOCK] @ x[start:].T >= cosine, 1))
+        if len(left):
+            found.append(spanning_links(n, left + start, right + start))
+    if not found:
+        return None
+    left, right = spanning_links(n, *(np.concatenate(side) for side in zip(*found, strict=True)))
+    ids = unit.column("vec_id").to_numpy()
+    return pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[right])], schema=LINKS)
+
+
+def near_links(vectors: DataFrame, count: int, cosine: float) -> DataFrame:
+    """Links (a, b) that connect what near pairs connect, among ``count`` different unit vectors."""
+    passes, run = passes_needed(count, cosine), ["pass", "dim", "run"]
+    coded = stored(vectors.mapInArrow(lambda b: _codes(b, passes), "vec_id long, dim int, unit binary, codes array<long>"), "sign-codes")
+    coded = coded.select("vec_id", "dim", "unit", F.posexplode("codes").alias("pass", "code")).withColumn("run", F.shiftright("code", SIGNS - run_signs(count)))
+    long_runs = broadcast_counted(stored(coded.groupBy(run).agg(F.count("*").alias("members")).where(F.col("members") > WINDOW), "long-runs"))
+    # Ranges end between runs, so no run is cut at the border of a partition.
+    ordered = coded.join(long_runs, run, "left_anti").repartitionByRange(*run).sortWithinPartitions("pass", "dim", "code")
+    windows = ordered.select("vec_id", "dim", "unit", "pass").mapInArrow(lambda b: _compare_windows(b, cosine), "a long, b long")
+    members = coded.join(long_runs, run).select("vec_id", F.col("unit").alias("unit_vector"), F.xxhash64(*run).alias("run"), "members")
+    units = in_units(members, "run", "vec_id", "members", RUN_BLOCK).select("unit", "vec_id", "unit_vector")
+    return windows.unionByName(each_unit(units, lambda unit: _compare_all(unit, cosine), "a long, b long"))
+
+
 def find_duplicates(table: DataFrame, cosine: float = 0.95) -> DataFrame:
     """Link vectors with a cosine of ``cosine`` or more and keep one of each component.
 
@@ -102,10 +142,7 @@ def find_duplicates(table: DataFrame, cosine: float = 0.95) -> DataFrame:
     units = stored(unit_vectors(table), "unit-vectors")
     copies = stored(units.groupBy("dim", "unit").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "distinct-vectors")
     distinct = copies.select(F.col("first_id").alias("vec_id"), "dim", "unit")
-    passes = passes_needed(copies.count(), cosine)
-    coded = distinct.mapInArrow(lambda b: _codes(b, passes), "vec_id long, dim int, unit binary, pass int, code long")
-    ordered = coded.repartitionByRange("pass", "dim", "code").sortWithinPartitions("pass", "dim", "code")
-    components = connected_components(ordered.mapInArrow(lambda b: _compare_windows(b, cosine), "a long, b long"))
+    components = connected_components(near_links(distinct, copies.count(), cosine))
 
     # Links only exist within components; there every vector's links are counted exactly.
     members = components.join(copies, F.col("node") == F.col("first_id")).select("component", "node", "unit", "copies")
