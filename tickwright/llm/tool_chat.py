@@ -28,24 +28,27 @@ def order_calls(calls: DataFrame) -> DataFrame:
     """Add ``step``: 0 for calls that need no other, else 1 more than their latest need.
 
     ``calls`` has conv_id, call_id and ``needs`` (array of call ids of the conversation).
-    Calls that need a missing call or each other in a circle get a null step. One round
-    per step; each round joins only the calls that are still open.
+    Calls that need a missing call or each other in a circle get a null step. Each round
+    replaces a need that has at most one open need itself by what that one needs, so a
+    chain takes a number of rounds that grows with the logarithm of its length.
     """
-    edges = stored(calls.select("conv_id", "call_id", F.explode(F.array_distinct("needs")).alias("need")).where("need is not null").distinct(), "call-needs")
-    placed = calls.select("conv_id", "call_id").distinct().join(edges, ["conv_id", "call_id"], "left_anti").withColumn("step", F.lit(0))
-    placed, total = stored(placed, "call-steps"), None
-    while total != (count := placed.count()):
-        total = count
-        known = placed.select("conv_id", F.col("call_id").alias("need"), F.col("step").alias("before"))
-        ready = (
-            edges.join(placed, ["conv_id", "call_id"], "left_anti")
-            .join(known, ["conv_id", "need"], "left")
-            .groupBy("conv_id", "call_id")
-            .agg(F.count("*").alias("n"), F.count("before").alias("met"), (F.max("before") + 1).alias("step"))
-            .where("n = met")
-        )
-        placed = stored(placed.unionByName(ready.select("conv_id", "call_id", "step")), "call-steps")
-    return calls.join(placed, ["conv_id", "call_id"], "left")
+    key = ["conv_id", "call_id"]
+    needs = F.array_distinct(F.filter("needs", lambda need: need.isNotNull()))
+    # A path without a need is closed: its length is a lower bound of the call's step.
+    paths = calls.select(*key, F.explode_outer(needs).alias("need")).distinct()
+    paths, done = stored(paths.withColumn("length", F.col("need").isNotNull().cast("long")), "call-paths"), -1
+    while True:
+        state = stored(paths.groupBy(key).agg(F.count("need").alias("open"), F.max("length").alias("step")), "call-steps")
+        placed = state.where("open = 0")
+        if (count := placed.count()) == done:
+            return calls.join(placed.select(*key, F.col("step").cast("int")), key, "left")
+        done = count
+        onward = paths.join(state.where("open <= 1"), key, "left_semi").select("conv_id", F.col("call_id").alias("need"), F.col("need").alias("next"), F.col("length").alias("more"))
+        joined = paths.join(onward, ["conv_id", "need"], "left")
+        need = F.when(F.col("more").isNull(), F.col("need")).otherwise(F.col("next"))
+        # Paths in a circle would double their length for ever.
+        length = F.least(F.col("length") + F.coalesce("more", F.lit(0)), F.lit(1 << 40))
+        paths = stored(joined.select(*key, need.alias("need"), length.alias("length")).groupBy(*key, "need").agg(F.max("length").alias("length")), "call-paths")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
