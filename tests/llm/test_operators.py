@@ -200,3 +200,13 @@ def test_license_scan(spark):
     got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "license").collect()
     assert sorted(map(tuple, got)) == [(1, "MIT"), (2, "GPL-notice"), (6, "all-rights-reserved")]
     assert license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").where(F.lit(False))).count() == 0
+
+
+def test_license_notices_in_comments():
+    index = license_scan.template_index(license_scan.TEMPLATES)
+    for name, text in license_scan.TEMPLATES.items():
+        for sign in ("# ", "// ", " * "):
+            words = text.rstrip(".").split()
+            comment = "".join(f"{sign}{' '.join(words[i : i + 7])}\n" for i in range(0, len(words), 7))
+            data = np.frombuffer(f"code = 1\n{comment}more()".encode(), np.uint8)
+            assert name in {hit[1] for hit in license_scan.scan_slice(data, np.array([0, len(data)]), index)}

@@ -3,6 +3,7 @@
 Every text is covered by overlapping windows about as long as each license notice. A
 window and a notice whose smallest hashes agree under any of BANDS hash functions are
 compared exactly: a notice is found where at least 80 % of its shingles stand together.
+Punctuation and comment signs count as blanks, so notices are found in any comment style.
 """
 
 from __future__ import annotations
@@ -17,10 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwright.llm.common import load
 from tickwright.llm.hashing import mix, shingle_hashes, text_slices, word_hashes
 
-# License notices as commonly printed in files.
+# License notices as commonly printed in files, and short licenses as a whole.
 TEMPLATES = {
     "MIT": "Released under the MIT License.",
     "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
+    "MIT-text": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+        "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+        "furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+        "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, "
+        "OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+    ),
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0-notice": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
@@ -40,13 +49,16 @@ BANDS = 16
 # Multiplying by an odd number reorders shingle hashes, which are random already.
 _FACTORS = mix(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
+# ASCII signs other than letters and digits are read as blanks.
+_PLAIN = np.array([b if b > 127 or chr(b).isalnum() else 0x20 for b in range(256)], dtype=np.uint8)
+
 
 def template_index(templates: dict[str, str]) -> dict[tuple[int, int], list[tuple[str, np.ndarray]]]:
     """Templates by (words per shingle, window length), each with its shingle hashes."""
     index = defaultdict(list)
     for name, text in templates.items():
         for _, data, offsets in text_slices(pa.array([text])):
-            words, ranges = word_hashes(data, offsets)
+            words, ranges = word_hashes(_PLAIN[data], offsets)
             size = min(SHINGLE_WORDS, len(words))
             shingles = np.unique(shingle_hashes(words, ranges, size)[0])
             index[size, 1 << int(len(shingles) - 1).bit_length()].append((name, shingles))
@@ -55,7 +67,7 @@ def template_index(templates: dict[str, str]) -> dict[tuple[int, int], list[tupl
 
 def scan_slice(data: np.ndarray, offsets: np.ndarray, index: dict) -> list[tuple[int, str, float, int]]:
     """(text number, license, containment, first shingle) of all notices in one slice of texts."""
-    words, word_ranges = word_hashes(data, offsets)
+    words, word_ranges = word_hashes(_PLAIN[data], offsets)
     best: dict[tuple[int, str], tuple[float, int]] = {}
     for size in {s for s, _ in index}:
         shingles, ranges = shingle_hashes(words, word_ranges, size)
