@@ -20,46 +20,39 @@ def archive(sf001):
     return files, lines
 
 
-def _routes(files):
-    import re
-
-    out = {}
-    for f in files:
-        p = f["file_path"]
-        if not (p.endswith(".txt") or p.endswith(".csv")):
-            continue
-        years = [int(y) for y in re.findall(r"20\d{2}", p.lower())]
-        if years:
-            year = max(years)
-        else:
-            m = re.search(r"(?<!\d)(\d{2})(?!\d)", p.rsplit("/", 1)[-1])
-            year = (2000 + int(m[1]) if int(m[1]) <= 25 else 1900 + int(m[1])) if m else None
-        layout = "csv" if p.lower().endswith(".csv") else ("revised" if year and 2018 <= year <= 2021 else "legacy")
-        out[p] = layout
-    return out
-
-
-def test_text_extraction_matches_rules(spark, sf001, archive):
-    files, lines = archive
-    routes = _routes(files)
+@pytest.fixture(scope="module")
+def read(archive):
+    return list(bf.read_archive(*archive))
+
+
+def test_extraction_matches_rules(spark, sf001, read):
+    for job, layout in [(jobs.extract_legacy_quotes, "legacy"), (jobs.extract_revised_quotes, "revised"), (jobs.extract_csv_quotes, "csv")]:
+        want = [(path, line_no, *row) for path, line_no, kind, _, row, _ in read if row and kind == layout]
+        assert want and rows_of(job(spark, sf001).collect()) == rows_of(want)
+
+
+def test_lost_lines_have_the_first_reason(spark, sf001, read):
+    want = [(path, line_no, layout, reason, bytes(raw)) for path, line_no, layout, raw, _, reason in read if reason]
+    got = [(r.file_path, r.line_no, r.layout, r.reason, bytes(r.raw)) for r in jobs.lost_quote_lines(spark, sf001).collect()]
+    assert sorted(got) == sorted(want)
+    assert {r[3] for r in got} == {"filtered", "date", "fields", "price", "file"}
+
+
+def test_names_that_hold_a_number_are_recovered(spark, sf001, read):
     want = []
-    for ln in lines:
-        layout = routes.get(ln["file_path"])
-        if layout in (None, "csv"):
-            continue
-        text = bf.decode_line(ln["raw"])
-        if not text:
-            continue
-        row = bf.parse_text_line(text, layout)
-        if row is not None:
-            want.append((ln["file_path"], ln["line_no"], *row))
-    got = jobs.extract_legacy_quotes(spark, sf001).unionByName(jobs.extract_revised_quotes(spark, sf001)).collect()
-    assert rows_of(got) == rows_of(want)
+    for path, line_no, layout, raw, row, _ in read:
+        if row and layout != "csv":
+            again = bf.recovered_name(bf.decode_line(raw), layout)
+            if again and again[3] != row[3]:
+                want.append((path, line_no, *again))
+    got = jobs.recover_shifted_quotes(spark, sf001).collect()
+    assert want and rows_of(got) == rows_of(want)
+    assert any(r.VALEUR.endswith(" 21") for r in got)
 
 
 def test_decoded_lines_match_rules(spark, sf001, archive):
     files, lines = archive
-    routes = _routes(files)
+    routes = bf.routes(files)
     want = [
         (ln["file_path"], ln["line_no"], bf.decode_line(ln["raw"]))
         for ln in lines
@@ -87,89 +80,3 @@ def test_export_round_trip(spark, sf001):
     exported = jobs.export_consolidated_quotes(spark, sf001)
     direct = jobs.consolidate_archive(spark, sf001)
     assert Counter(map(tuple, exported.collect())) == Counter(map(tuple, direct.collect()))
-
-
-def _decode_csv_file(raw_lines):
-    try:
-        for b in raw_lines:
-            b.decode("utf-8")
-        enc = "utf-8"
-    except UnicodeDecodeError:
-        enc = "latin-1"
-    return [b.decode(enc) for b in raw_lines]
-
-
-HEADER_RULES = [
-    ("SEANCE", ["seance", "date", "session"]),
-    ("GROUPE", ["group", "grp"]),
-    ("CODE", None),
-    ("VALEUR", ["valeur", "lib", "societe", "company", "name"]),
-    ("OUVERTURE", ["ouverture", "open"]),
-    ("CLOTURE", ["cloture", "close", "fermeture"]),
-    ("PLUS_BAS", ["plus_bas", "min", "low"]),
-    ("PLUS_HAUT", ["plus_haut", "max", "high"]),
-    ("QUANTITE_NEGOCIEE", ["quantite", "volume", "qty", "negociee"]),
-    ("NB_TRANSACTION", ["nb_tran", "trans", "count"]),
-    ("CAPITAUX", ["capitaux", "capital", "montant", "amount", "value"]),
-]
-
-
-def _target(field):
-    c = field.replace("\xa0", " ").lower().strip()
-    for target, parts in HEADER_RULES:
-        if parts is None:
-            if ("code" in c and ("val" in c or "isin" in c)) or c in ("code", "code_valeur", "symbol"):
-                return target
-        elif any(p in c for p in parts):
-            return target
-    return None
-
-
-def test_csv_extraction_matches_rules(spark, sf001, archive):
-    import csv
-
-    files, lines = archive
-    routes = _routes(files)
-    by_file = {}
-    for ln in lines:
-        if routes.get(ln["file_path"]) == "csv":
-            by_file.setdefault(ln["file_path"], []).append((ln["line_no"], ln["raw"]))
-    fields = lambda text, sep: next(csv.reader([text], delimiter=sep, quotechar='"', doublequote=True, strict=False)) if text else [""]
-    want = []
-    for path, rows in by_file.items():
-        rows.sort()
-        texts = _decode_csv_file([r[1] for r in rows])
-        header = texts[0].removeprefix("﻿").removesuffix("\r")
-        sep = next((s for s in (";", ",", "\t") if len(fields(header, s)) > 1), None)
-        if sep is None:
-            continue
-        targets = [_target(h) for h in fields(header, sep)]
-        pos = {}
-        for i, t in enumerate(targets):
-            if t is not None:
-                pos.setdefault(t, []).append(i)
-        unique = ["SEANCE", "OUVERTURE", "CLOTURE", "PLUS_BAS", "PLUS_HAUT", "CAPITAUX", "QUANTITE_NEGOCIEE", "NB_TRANSACTION"]
-        if "SEANCE" not in pos or any(len(pos.get(t, [])) > 1 for t in unique):
-            continue
-        for (line_no, _raw), text in zip(rows[1:], texts[1:]):
-            cells = fields(text.removesuffix("\r"), sep)
-            if len(cells) > len(targets):
-                continue
-
-            def cell(name):
-                if name not in pos or pos[name][-1] >= len(cells):
-                    return None
-                v = cells[pos[name][-1]]
-                return None if v in ("", "NA", "N/A", "NULL", "NaN") else v
-
-            seance = bf.session_date(cell("SEANCE"))
-            if seance is None:
-                continue
-            want.append((
-                path, line_no, seance, cell("GROUPE"), cell("CODE"), cell("VALEUR"),
-                bf.csv_float(cell("OUVERTURE")), bf.csv_float(cell("CLOTURE")), bf.csv_float(cell("PLUS_BAS")),
-                bf.csv_float(cell("PLUS_HAUT")), bf.csv_int(cell("QUANTITE_NEGOCIEE")), bf.csv_int(cell("NB_TRANSACTION")),
-                bf.csv_float(cell("CAPITAUX")),
-            ))
-    got = jobs.extract_csv_quotes(spark, sf001).collect()
-    assert rows_of(got) == rows_of(want)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickwright import jobs
 from tickwright.schema import LAYOUT_LEGACY, QUOTE_SCHEMA
 from tickwright.sources.csv_sink import read_csv, write_csv
+from tickwright.sources.archive import NoSourceFiles
 from tickwright.sources.folder import folder_files, folder_lines, import_folder
 
 # Quotes made up for the tests.
@@ -32,24 +33,41 @@ def _write(root: str, files: dict[str, bytes]) -> None:
             f.write(content)
 
 
-def test_a_folder_becomes_an_archive(spark, scratch):
-    many = b"".join(b"line %d\n" % i for i in range(5000))
-    files = {"in/2015/été a+b%20/q 1.txt": BULLETIN, "in/empty_2016.txt": b"", "in/2022/x.csv": EXPORT, "in/notes.pdf": b"no", "in/long_2015.txt": many + b"\n\nlast"}
+@pytest.mark.parametrize("piece", [7, 4000, 1 << 20])
+def test_every_line_of_a_folder_is_read_unchanged(spark, scratch, piece):
+    size = 30 if piece == 7 else 3000
+    files = {
+        "long_2015.txt": b"".join(b"line %d\n" % i for i in range(size)) + b"\n\nlast",
+        "_hidden/.deep/_c.txt": b"\xef\xbb\xbfmark\r\n\xc9\n",
+        "été a+b%20/q 1.csv": b"\n",
+        "one.txt": b"x" * 50,
+        "empty.txt": b"",
+        "notes.pdf": b"no\n",
+        "upper.TXT": b"no\n",
+    }
     _write(scratch, files)
-    folder, data_dir = f"{scratch}/in", f"{scratch}/tables"
-    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
-    try:
-        got = {(r.file_path, r.line_no): bytes(r.raw) for r in folder_lines(spark, folder).collect()}
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", split_size)
+    got = {(r.file_path, r.line_no): bytes(r.raw) for r in folder_lines(spark, scratch, piece_bytes=piece).collect()}
     want = {}
     for name, content in files.items():
         if name.endswith((".txt", ".csv")) and content:
-            for i, line in enumerate(content.removesuffix(b"\n").split(b"\n"), 1):
-                want[name.removeprefix("in/"), i] = line
+            want |= {(name, i): line for i, line in enumerate(content.removesuffix(b"\n").split(b"\n"), 1)}
     assert got == want
-    assert {r.file_path for r in folder_files(spark, folder).collect()} == {n.removeprefix("in/") for n in files}
+
+
+def test_a_folder_without_quote_files_fails(spark, scratch):
+    _write(scratch, {"notes.pdf": b"no"})
+    for folder in (scratch, f"{scratch}/missing"):
+        with pytest.raises(NoSourceFiles):
+            folder_files(spark, folder)
+
+
+def test_a_folder_becomes_an_archive(spark, scratch):
+    files = {"in/2015/été a+b%20/q 1.txt": BULLETIN, "in/empty_2016.txt": b"", "in/2022/x.csv": EXPORT, "in/notes.pdf": b"no"}
+    _write(scratch, files)
+    folder, data_dir = f"{scratch}/in", f"{scratch}/tables"
+    listed = {r.file_path: r.modified_at.timestamp() for r in folder_files(spark, folder).collect()}
+    assert set(listed) == {n.removeprefix("in/") for n in files if n != "in/notes.pdf"}
+    assert all(abs(os.path.getmtime(f"{folder}/{name}") - time) < 1 for name, time in listed.items())
 
     import_folder(spark, folder, data_dir)
     quotes = {r.CODE: r for r in jobs.consolidate_archive(spark, data_dir).collect()}

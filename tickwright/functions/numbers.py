@@ -25,10 +25,14 @@ _BIGINT_LIMIT = 2.0**63
 _DOUBLE_MAX = 1.7976931348623157e308
 
 
+def finite(value: Column) -> Column:
+    """The value, or null when it is infinite."""
+    return F.when(F.abs(value) <= F.lit(_DOUBLE_MAX), value)
+
+
 def plain_number(text: Column) -> Column:
     """Double of a plain decimal text, null for anything else or a non-finite result."""
-    value = F.when(text.rlike(PLAIN_NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) <= F.lit(_DOUBLE_MAX), value)
+    return finite(F.when(text.rlike(PLAIN_NUMBER_PATTERN), text.try_cast("double")))
 
 
 def truncate_to_long(value: Column) -> Column:
@@ -60,47 +64,3 @@ def csv_float(cell: Column) -> Column:
 def csv_int(cell: Column) -> Column:
     """CSV integer rule: the float rule truncated toward zero, else 0."""
     return truncate_to_long(csv_float(cell))
-
-
-def with_numbers(
-    df: DataFrame,
-    specs: list[tuple[str, str, str, str]],
-    keep: list[str],
-    csv_rows: Column | None = None,
-) -> DataFrame:
-    """Convert several text columns to numbers in small staged projections.
-
-    ``specs`` holds (output name, source column, rule, kind) with rule ``text``
-    or ``csv`` and kind ``float`` or ``int``; with ``csv_rows`` given, the rule is
-    chosen per row instead (CSV where the condition holds, text elsewhere).
-    Staging keeps each intermediate value a single column, and the final values
-    are produced once per row, so later filters on them do not re-run the parse.
-    """
-    from tickwright.session import with_columns_once
-
-    def cleaned_text(s: Column) -> Column:
-        return F.when(~_is_text_null(s), F.translate(s, ",", "."))
-
-    cleaned = []
-    for name, src, rule, _kind in specs:
-        s = F.col(src)
-        if csv_rows is not None:
-            c = F.when(csv_rows, strip_ws(s)).otherwise(cleaned_text(s))
-        elif rule == "text":
-            c = cleaned_text(s)
-        else:
-            c = strip_ws(s)
-        cleaned.append(c.alias(f"_s_{name}"))
-    df = df.select(*keep, *cleaned)
-    df = df.select(
-        *keep,
-        *[
-            F.when(F.col(f"_s_{n}").rlike(PLAIN_NUMBER_PATTERN), F.col(f"_s_{n}").try_cast("double")).alias(f"_v_{n}")
-            for n, _src, _rule, _kind in specs
-        ],
-    )
-    out = {}
-    for name, _src, _rule, kind in specs:
-        v = F.col(f"_v_{name}")
-        out[name] = F.when(F.abs(v) <= F.lit(_DOUBLE_MAX), v) if kind == "float" else truncate_to_long(v)
-    return with_columns_once(df, out).select(*keep, *out)

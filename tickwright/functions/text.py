@@ -79,4 +79,4 @@ def drop_bom(raw: Column) -> Column:
 
 def strip_trailing_cr(text: Column) -> Column:
     """Drop one trailing carriage return left by CRLF files."""
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.operators import approx, clean, distribution, quality, securities, stats
+from tickwright.operators import approx, clean, deliveries, distribution, extract, quality, returns, securities, stats
 from tickwright.plans import profile as profile_plan
 from tickwright.plans import yearly as yearly_plan
 from tickwright.sources import tables
@@ -417,6 +417,80 @@ def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return securities.monthly_price_bars(clean.load_quote_history(_quotes(spark, data_dir)))
 
 
+def daily_return_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per security and year: mean, volatility and extremes of its returns."""
+    return returns.daily_return_profile(clean.load_quote_history(_quotes(spark, data_dir)))
+
+
+def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per session for the whole market: breadth, mean return, volume and turnover."""
+    return returns.daily_market_summary(clean.load_quote_history(_quotes(spark, data_dir)))
+
+
+def gapless_close_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A close for each security on every session of its life, the last one carried over gaps."""
+    return returns.gapless_close_panel(clean.load_quote_history(_quotes(spark, data_dir)))
+
+
+def market_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market's mean returns chained into one price index."""
+    return returns.market_price_index(daily_market_summary(spark, data_dir))
+
+
+# ----------------------------------------------------- deliveries and repairs
+
+
+def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    files, _ = _archive(spark, data_dir)
+    return deliveries.delivered_quotes(_extraction(spark, data_dir).extracted(), files)
+
+
+def latest_delivered_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One quote per session and security from the whole archive: the latest delivery counts."""
+    return deliveries.latest_delivered_quotes(_delivered(spark, data_dir))
+
+
+def quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every later delivered file that changes a close delivered before."""
+    return deliveries.quote_revisions(_delivered(spark, data_dir))
+
+
+def complete_quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and exported history merged into one written table, one quote per session and security."""
+    from tickwright.session import stored
+
+    history = clean.load_quote_history(_quotes(spark, data_dir))
+    return stored(deliveries.complete_quote_history(_delivered(spark, data_dir), history), "complete-history")
+
+
+def archive_history_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which quotes the consolidated archive and the exported history share, and which only one has."""
+    from tickwright.plans import consolidate as plan
+
+    consolidated = plan.validate_extracted(_extraction(spark, data_dir).extracted())
+    return deliveries.archive_history_overlap(consolidated, clean.load_quote_history(_quotes(spark, data_dir)))
+
+
+def quarantine_inconsistent_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive quotes whose prices contradict each other; the others are written as a table of their own."""
+    from tickwright.plans.quarantine import quarantine_quotes
+    from tickwright.session import new_run_dir
+
+    return quarantine_quotes(_extraction(spark, data_dir).extracted(), new_run_dir(spark, "quarantine")).quarantined
+
+
+def lost_quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive lines that look like quotes but give none, with the reason."""
+    return extract.lost_lines(_extraction(spark, data_dir).read())
+
+
+def recover_shifted_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulletin quotes whose name holds a number, read again so that the name keeps it."""
+    from tickwright.schema import LAYOUT_LEGACY, LAYOUT_REVISED
+
+    return extract.recover_shifted_quotes(_extraction(spark, data_dir).read([LAYOUT_LEGACY, LAYOUT_REVISED]))
+
+
 # ---------------------------------------------------------------- loose merge
 
 

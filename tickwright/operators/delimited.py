@@ -169,7 +169,7 @@ def csv_file_plans(dialects: DataFrame) -> DataFrame:
         "separator",
         "columns",
         "header_line_no",
-        *[f"pos_{c}" for c in QUOTE_COLUMNS],
+        F.array(*[f"pos_{c}" for c in QUOTE_COLUMNS]).alias("positions"),
         reason.alias("failure"),
     )
 
@@ -194,8 +194,8 @@ def split_data_lines(csv_lines: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def _cell(col: str) -> Column:
-    pos = F.col(f"pos_{col}")
-    return unquote(F.when(pos.isNotNull(), F.get(F.col("_cells"), pos - 1)))
+    """The cell of a canonical column; null where the file has no such column."""
+    return unquote(F.get("_cells", F.get("positions", F.lit(QUOTE_COLUMNS.index(col))) - 1))
 
 
 def coerce_csv_numbers(csv_lines: DataFrame, plans: DataFrame) -> DataFrame:

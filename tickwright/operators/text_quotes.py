@@ -36,6 +36,13 @@ RULER_PATTERN = r"^[- ]+$"
 LEGACY_NUMBER_TOKEN = r"^\d+([.,]\d+)?$"
 REVISED_NUMBER_TOKEN = r"^(\d+\.\d+|\d+,\d+|\d{1,6})$"
 
+# Any number, whatever the layout; and a line's words up to its last number. The name that
+# holds a number is found from there (see operators.extract.recover_shifted_quotes).
+ANY_NUMBER_TOKEN = r"^\d+(?:[.,]\d+)?$"
+UP_TO_LAST_NUMBER = r"^(?:.* )?\d+(?:[.,]\d+)?(?= |$)"
+# A line that starts like a quote, in any layout.
+DATED_LINE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{2}"
+
 MIN_TOKENS = 10
 MEASURE_TOKENS = 7
 

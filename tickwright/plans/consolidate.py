@@ -90,10 +90,14 @@ class ArchiveExtraction:
     def csv_plans(self) -> DataFrame:
         return stored(delimited.csv_file_plans(self.dialects), "csv-plans")
 
+    def read(self, layouts: list[str] | None = None) -> DataFrame:
+        """Every line of the files of the given layouts with its quote or the reason why it has none."""
+        routed = archive.routed_lines(self.routes, self.lines, layouts=layouts)
+        return extract.read_lines(extract.tag_lines(routed, self.csv_plans))
+
     def quotes(self, layouts: list[str] | None = None) -> DataFrame:
         """Extracted rows (with file and line) of the files of the given layouts, in one pass."""
-        routed = archive.routed_lines(self.routes, self.lines, layouts=layouts)
-        return extract.extract_quotes(extract.tag_lines(routed, self.csv_plans))
+        return extract.extract_quotes(self.read(layouts))
 
     def extracted(self) -> DataFrame:
         """Every extracted row, with its file and line, before validation."""
