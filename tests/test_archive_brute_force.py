@@ -76,7 +76,13 @@ def test_ledger_law_and_audit(spark, sf001):
     assert audit.files_processed + audit.files_failed == len(ledger)
 
 
-def test_export_round_trip(spark, sf001):
-    exported = jobs.export_consolidated_quotes(spark, sf001)
+def test_export_round_trip(spark, sf001, tmp_path):
+    for _ in range(2):  # an export can be repeated
+        exported = jobs.export_consolidated_quotes(spark, sf001, str(tmp_path))
     direct = jobs.consolidate_archive(spark, sf001)
+    rows = [(r.SEANCE, r.VALEUR) for r in direct.collect()]
+    assert rows == sorted(rows)
+    # The table is returned as it was written: in order, with nothing left to sort or shuffle.
+    plan = direct._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
     assert Counter(map(tuple, exported.collect())) == Counter(map(tuple, direct.collect()))

@@ -9,6 +9,7 @@ session's shared work folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -389,13 +390,15 @@ def consolidate_archive_unvalidated(spark: SparkSession, data_dir: str) -> DataF
 def export_consolidated_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the consolidated table as CSV and return it as read back.
 
-    All outputs go below ``output_dir``, by default a new folder in the shared one.
+    Every run writes into a new folder below ``output_dir`` (by default the shared one), so
+    an export can be repeated there and earlier ones stay whole while they are read.
     """
     from tickwright.plans import consolidate as plan
     from tickwright.sources.csv_sink import read_csv
 
     files, lines = _archive(spark, data_dir)
-    result = plan.consolidate(spark, files, lines, run_dir=output_dir)
+    run_dir = f"{output_dir.rstrip('/')}/export-{uuid.uuid4().hex}" if output_dir else None
+    result = plan.consolidate(spark, files, lines, run_dir=run_dir)
     return read_csv(spark, result.csv_path)
 
 

@@ -56,6 +56,42 @@ def summary_aggregates(value: str, probs: list[float] | None = None, prefix: str
     return aggs
 
 
+COUNT = "_rows"
+
+
+def count_values(rows: DataFrame, by: list[str], value: str = "CLOTURE") -> DataFrame:
+    """How often each value occurs per group; a table that is counted already stays as it is.
+
+    Prices repeat, so this table is far smaller than the rows, and every statistic and
+    distribution of the values follows from it without reading the rows again.
+    """
+    return rows if COUNT in rows.columns else rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias(COUNT))
+
+
+def counted_summary(counted: DataFrame, by: list[str], value: str = "CLOTURE") -> DataFrame:
+    """Per group of counted values: count, mean, std (sample), min, max and quartiles."""
+    v, n = F.col(value).cast("double"), F.when(F.col(value).isNotNull(), F.col(COUNT))
+    quartiles = F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES]), F.col(COUNT))
+    known = counted.groupBy(*by).agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias("count"), (F.sum(v * n) / F.sum(n)).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"), quartiles.alias("quantiles")
+    )
+    # Deviations are squared around the mean, so large prices with small differences stay exact.
+    away = attach_group_values(counted.select(*by, value, COUNT), known.select(*by, "mean"), by)
+    squares = away.groupBy(*by).agg(F.sum(F.pow(v - F.col("mean"), 2.0) * n).alias("squares"))
+    found = attach_group_values(known, squares, by)
+    std = F.when(F.col("count") > 1, F.when(F.col("min") == F.col("max"), 0.0).otherwise(F.sqrt(F.col("squares") / (F.col("count") - 1))))
+    return found.select(*by, "count", "mean", std.alias("std"), "min", "max", "quantiles")
+
+
+def describe_counted(counted: DataFrame, columns: list[str]) -> DataFrame:
+    """:func:`describe` of columns of a table of counted values."""
+    parts = [counted_summary(counted, [], c).select(F.struct("*").alias(c)) for c in columns]
+    one = parts[0].select(*[F.col(f"{columns[0]}.{f}").alias(f"{columns[0]}__{f}") for f in parts[0].schema[0].dataType.names])
+    for c, part in zip(columns[1:], parts[1:]):
+        one = attach_group_values(one, part.select(*[F.col(f"{c}.{f}").alias(f"{c}__{f}") for f in part.schema[0].dataType.names]), [])
+    return _described(one, columns)
+
+
 def describe(rows: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, std, min, 25%, 50%, 75%, max of each column, rounded to 2 decimals.
 
@@ -64,7 +100,10 @@ def describe(rows: DataFrame, columns: list[str]) -> DataFrame:
     aggs = []
     for c in columns:
         aggs += summary_aggregates(c, prefix=f"{c}__")
-    one = rows.select(*[F.col(c).cast("double").alias(c) for c in columns]).agg(*aggs)
+    return _described(rows.select(*[F.col(c).cast("double").alias(c) for c in columns]).agg(*aggs), columns)
+
+
+def _described(one: DataFrame, columns: list[str]) -> DataFrame:
     labels = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
 
     def stat(c: str, label: str) -> Column:
@@ -189,13 +228,6 @@ def most_frequent(rows: DataFrame, key: str, k: int) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), key, "rows")
 
 
-def busiest_per_group(rows: DataFrame, group: str, key: str) -> DataFrame:
-    """Per group, the key with the most rows (ties by key ascending)."""
-    counts = rows.groupBy(group, key).agg(F.count(F.lit(1)).alias("rows"))
-    w = Window.partitionBy(group).orderBy(F.col("rows").desc(), F.col(key).asc())
-    return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-
-
 def years_present(analysis: DataFrame) -> DataFrame:
     """Sorted distinct years with their position and first/last flags."""
     years = analysis.select("ANNEE").distinct()

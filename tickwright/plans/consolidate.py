@@ -10,8 +10,8 @@ Stages (each a Spark job over the whole archive, with no per-file loop):
    CSV lines split by their file's dialect and bound by header name);
 4. materialize the extracted rows (Parquet below the work folder), which cuts
    the lineage and lets every report reuse them;
-5. validate (drop incomplete rows, de-duplicate, strip identifiers), sort and
-   write the CSV export; build the ledger, audit and quality reports.
+5. validate (drop incomplete rows, de-duplicate, strip identifiers), sort once and write
+   the table; the CSV export, the reports and the caller read it in that order.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tickwright.operators import clean, delimited, extract, ingest, quality, stats, text_quotes
 from tickwright.schema import LAYOUT_CSV, QUOTE_COLUMNS
 from tickwright.plans import write_reports
-from tickwright.session import new_run_dir, stored
+from tickwright.session import ensure_checkpoint_dir, new_run_dir, stored
 from tickwright.sources import archive
 from tickwright.sources.csv_sink import write_csv
 
@@ -148,8 +148,8 @@ def consolidate(
     """Consolidate an archive into one quote table with its ingest reports.
 
     The extracted rows are written once below ``run_dir`` (a fresh folder of
-    the work folder by default); the sorted table is exported as CSV to
-    ``run_dir/quotes_csv`` when ``write_export`` is set. Fails when the archive
+    the work folder by default), the sorted table once as a checkpoint; it is
+    exported as CSV to ``run_dir/quotes_csv`` when ``write_export`` is set. Fails when the archive
     lists no quote file or no file yields a row.
     """
     run_dir = run_dir or new_run_dir(spark, "consolidation")
@@ -159,25 +159,24 @@ def consolidate(
     if extracted.isEmpty():
         raise NoRowsExtracted("no file of the archive yielded a quote row")
     checked = validate_extracted(extracted) if validate else extracted.select(*QUOTE_COLUMNS)
-    # Written once: the export, the audit and the reports all read this table,
-    # so validation (a shuffle) runs once and only the export sorts.
-    checked = materialize(spark, checked, f"{run_dir}/validated")
-    quotes = checked.sort(*consolidated_sort_keys(checked))
+    ensure_checkpoint_dir(spark)
+    # A checkpoint keeps the order of its partitions, which a table of files does not.
+    quotes = checked.sort(*consolidated_sort_keys(checked)).checkpoint(eager=True)
     csv_path = None
     if write_export:
         csv_path = f"{run_dir}/quotes_csv"
         write_csv(quotes, csv_path)
         log.info("consolidated quotes written to %s", csv_path)
     ledger = ingest.ingest_ledger(routes, ex.line_counts(), extracted, ex.csv_plans)
-    audit = ingest.ingest_audit(ledger, checked if validate else validate_extracted(extracted))
+    audit = ingest.ingest_audit(ledger, quotes if validate else validate_extracted(extracted))
     reports = {
-        "dataset_overview": quality.dataset_overview(checked),
-        "date_validity": quality.date_validity(checked),
-        "year_distribution": quality.year_distribution(checked),
-        "null_profile": quality.null_profile(checked, columns=QUOTE_COLUMNS, filled=()),
-        "price_quality": quality.price_quality(checked),
-        "preview_quotes": clean.preview_quotes(checked),
-        "most_frequent_names": stats.most_frequent(checked, "VALEUR", 10),
+        "dataset_overview": quality.dataset_overview(quotes),
+        "date_validity": quality.date_validity(quotes),
+        "year_distribution": quality.year_distribution(quotes),
+        "null_profile": quality.null_profile(quotes, columns=QUOTE_COLUMNS, filled=()),
+        "price_quality": quality.price_quality(quotes),
+        "preview_quotes": clean.preview_quotes(quotes),
+        "most_frequent_names": stats.most_frequent(quotes, "VALEUR", 10),
     }
     if write_report_tables:
         write_reports({"ingest_ledger": ledger, "ingest_audit": audit, **reports}, f"{run_dir}/reports")

@@ -1,8 +1,8 @@
 """Whole-history closing-price profile.
 
 Profile rows are every quote with SEANCE, CODE and VALEUR as stored and the
-close filled with zero; rows with invalid dates stay. All reports read one
-written projection of four columns.
+close filled with zero; rows with invalid dates stay. The statistics and distributions
+of the close follow from one small table, the number of rows per close.
 """
 
 from __future__ import annotations
@@ -42,14 +42,16 @@ def profile_close_prices(quotes: DataFrame, export_path: str | None = None, repo
     Parquet when paths are given."""
     selected = clean.select_analysis_columns(quotes)
     rows = stored(clean.profile_rows(selected), "profile-rows")
+    closes = stored(stats.count_values(rows, []), "closes")
+    summary = stored(stats.counted_summary(closes, []), "close-summary")
     reports = {
         "null_profile": quality.null_profile(selected),
-        "describe_closes": stats.describe(rows, ["CLOTURE"]),
-        "close_price_summary": stats.close_summary(rows),
-        "close_histogram": distribution.histogram(rows),
-        "close_density": distribution.density(rows),
-        "close_box_stats": distribution.box_stats(rows),
-        "close_box_outliers": distribution.box_outliers(rows),
+        "describe_closes": stats.describe_counted(closes, ["CLOTURE"]),
+        "close_price_summary": summary.select("mean", F.col("quantiles")[1].alias("median"), "std", "min", "max"),
+        "close_histogram": distribution.histogram(closes),
+        "close_density": distribution.density(closes),
+        "close_box_stats": distribution.box_stats(closes),
+        "close_box_outliers": distribution.box_outliers(rows, counted=closes),
         "top_codes_by_mean_close": stats.top_by_mean(rows, "CODE"),
         "top_names_by_mean_close": stats.top_by_mean(rows, "VALEUR"),
         "yearly_close_range": stats.yearly_close_range(rows),

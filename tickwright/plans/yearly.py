@@ -1,9 +1,9 @@
 """Year-by-year closing-price analysis.
 
 Analysis rows: the four analysis columns with every null filled with zero, only
-rows whose SEANCE is a real day/month/year date, and the year ANNEE. Each
-report is one or two aggregations grouped by year, so the loop over years of a
-single-machine script becomes one shuffle per report.
+rows whose SEANCE is a real day/month/year date, and the year ANNEE. Two aggregations
+read them: the number of rows per year and close, and the closes of each security per month.
+Every report but the list of outliers follows from these two small tables.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.operators import clean, distribution, quality, stats
@@ -19,6 +19,7 @@ from tickwright.operators.clean import ANALYSIS_ROWS_SQL
 from tickwright.operators.distribution import YEARLY_BOX_STATS_SQL
 from tickwright.operators.stats import TOP_CODES_BY_MEAN_CLOSE_PER_YEAR_SQL, YEARLY_SUMMARY_SQL
 from tickwright.plans import write_reports
+from tickwright.schema import ANALYSIS_COLUMNS
 from tickwright.session import stored
 from tickwright.sources.csv_sink import write_csv
 
@@ -34,34 +35,84 @@ class YearlyAnalysis:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def yearly_report(analysis: DataFrame) -> DataFrame:
-    """One row per year: observations, statistics, codes, months, top and busiest code, outliers."""
-    summary = stats.yearly_summary(analysis)
-    months = analysis.groupBy("ANNEE").agg(F.count_distinct(F.month("SEANCE")).cast("int").alias("months"))
-    top = stats.top_by_mean_per_group(analysis, "ANNEE", "CODE", k=1).select(
-        "ANNEE", F.col("CODE").alias("top_code"), F.col("mean_close").alias("top_mean_close")
+@dataclass
+class YearlyFacts:
+    """What the yearly reports are made from, written once.
+
+    ``closes``: rows per year and close. ``codes``: rows and summed closes per year, month and
+    security. ``summary``: statistics per year.
+    """
+
+    closes: DataFrame
+    codes: DataFrame
+    summary: DataFrame
+
+
+def yearly_facts(analysis: DataFrame) -> YearlyFacts:
+    closes = stored(stats.count_values(analysis, ["ANNEE"]), "year-closes")
+    by_code = analysis.groupBy("ANNEE", F.month("SEANCE").alias("MOIS"), "CODE")
+    codes = stored(by_code.agg(F.count("*").alias("rows"), F.sum("CLOTURE").alias("total")), "year-codes")
+    counts = codes.groupBy("ANNEE").agg(
+        F.count_distinct("CODE").alias("distinct_codes"), F.count_distinct("MOIS").cast("int").alias("months")
     )
-    busiest = stats.busiest_per_group(analysis, "ANNEE", "CODE").select(
-        "ANNEE", F.col("CODE").alias("busiest_code"), F.col("rows").cast("bigint").alias("busiest_rows")
+    summary = stats.counted_summary(closes, ["ANNEE"]).withColumn("median", F.col("quantiles")[1])
+    return YearlyFacts(closes, codes, stored(summary.join(counts, "ANNEE"), "year-summary"))
+
+
+STATISTICS = ["mean", "median", "std", "min", "max"]
+
+
+def _code_means(facts: YearlyFacts) -> DataFrame:
+    sums = facts.codes.groupBy("ANNEE", "CODE").agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+    return sums.select("ANNEE", "CODE", "rows", (F.col("total") / F.col("rows")).alias("mean_close"))
+
+
+def top_codes(facts: YearlyFacts, k: int) -> DataFrame:
+    """Per year, the k codes with the highest mean close; ties by code."""
+    best = Window.partitionBy("ANNEE").orderBy(F.desc("mean_close"), "CODE")
+    ranked = _code_means(facts).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("ANNEE", "rank", "CODE", "mean_close")
+
+
+def frequent_codes(facts: YearlyFacts, k: int) -> DataFrame:
+    """The k codes with the most rows; ties by code."""
+    counts = facts.codes.groupBy("CODE").agg(F.sum("rows").alias("rows"))
+    most = [F.desc("rows"), F.col("CODE")]
+    return counts.orderBy(*most).limit(k).select(F.row_number().over(Window.orderBy(*most)).alias("rank"), "CODE", "rows")
+
+
+def monthly_trend(facts: YearlyFacts) -> DataFrame:
+    """Mean close per year and month, and whether the year has more than one month."""
+    monthly = facts.codes.groupBy("ANNEE", "MOIS").agg((F.sum("total") / F.sum("rows")).alias("mean_close"))
+    months = facts.summary.select("ANNEE", F.col("months").alias("months_in_year"), (F.col("months") > 1).alias("sufficient"))
+    return monthly.join(months, "ANNEE")
+
+
+def yearly_report(analysis: DataFrame, facts: YearlyFacts | None = None) -> DataFrame:
+    """One row per year: observations, statistics, codes, months, top and busiest code, outliers."""
+    facts = facts or yearly_facts(analysis)
+
+    def first(*order: Column) -> Column:
+        return F.row_number().over(Window.partitionBy("ANNEE").orderBy(*order)) == 1
+
+    # One window over a year's securities finds both codes.
+    means = _code_means(facts).withColumns({"top": first(F.desc("mean_close"), F.col("CODE")), "busiest": first(F.desc("rows"), F.col("CODE"))})
+    codes = means.groupBy("ANNEE").agg(
+        F.max(F.when(F.col("top"), F.struct("CODE", "mean_close"))).alias("top"), F.max(F.when(F.col("busiest"), F.struct("CODE", "rows"))).alias("busiest")
     )
-    outliers = distribution.box_stats(analysis, by=["ANNEE"]).select("ANNEE", "outliers")
+    outliers = distribution.box_stats(facts.closes, by=["ANNEE"]).select("ANNEE", "outliers")
     # Every input is one row per year (a bounded set), so these joins are small.
-    out = summary.join(months, "ANNEE").join(top, "ANNEE").join(busiest, "ANNEE").join(outliers, "ANNEE")
-    return out.select(
+    return facts.summary.join(codes, "ANNEE").join(outliers, "ANNEE").select(
         "ANNEE",
-        F.col("observations").cast("bigint"),
-        "mean",
-        "median",
-        "std",
-        "min",
-        "max",
-        F.col("distinct_codes").cast("bigint"),
+        F.col("count").alias("observations"),
+        *STATISTICS,
+        "distinct_codes",
         "months",
         (F.col("months") > 1).alias("sufficient"),
-        "top_code",
-        "top_mean_close",
-        "busiest_code",
-        "busiest_rows",
+        F.col("top.CODE").alias("top_code"),
+        F.col("top.mean_close").alias("top_mean_close"),
+        F.col("busiest.CODE").alias("busiest_code"),
+        F.col("busiest.rows").alias("busiest_rows"),
         "outliers",
     )
 
@@ -71,23 +122,22 @@ def analyze_years(quotes: DataFrame, export_path: str | None = None, report_dir:
     reports as Parquet when paths are given."""
     selected = clean.select_analysis_columns(quotes)
     rows = stored(clean.analysis_rows(selected), "analysis-rows")
-    filled = clean.fill_missing_values(selected)
-    by = ["ANNEE"]
+    facts, by = yearly_facts(rows), ["ANNEE"]
+    figures = facts.summary.select("ANNEE", *STATISTICS, "count", "distinct_codes")
     reports = {
-        "null_profile_before": quality.null_profile(selected),
-        "null_profile_after": quality.null_profile(filled, filled=("SEANCE", "CODE", "VALEUR", "CLOTURE")),
-        "describe_year_columns": stats.describe(rows, ["CLOTURE", "ANNEE"]),
-        "yearly_close_stats": stats.yearly_close_stats(rows),
-        "yearly_mean_trend": stats.yearly_mean_trend(rows),
-        "monthly_mean_trend": stats.monthly_mean_trend(rows),
-        "yearly_close_histogram": distribution.histogram(rows, by=by),
-        "yearly_close_density": distribution.density(rows, by=by),
-        "yearly_box_stats": distribution.box_stats(rows, by=by),
-        "yearly_box_outliers": distribution.box_outliers(rows, by=by),
-        "top_codes_by_mean_close_per_year": stats.top_by_mean_per_group(rows, "ANNEE", "CODE", k=TOP_CODES_PER_YEAR),
-        "most_frequent_codes": stats.most_frequent(rows, "CODE", TOP_CODES_OVERALL),
-        "yearly_summary": stats.yearly_summary(rows),
-        "years_present": stats.years_present(rows),
+        "null_profile": quality.null_profile(selected, filled=tuple(ANALYSIS_COLUMNS)),
+        "describe_year_columns": stats.describe_counted(facts.closes, ["CLOTURE", "ANNEE"]),
+        "yearly_close_stats": figures.select("ANNEE", *[stats.round2(F.col(c)).alias(c) for c in STATISTICS], "count"),
+        "yearly_mean_trend": figures.select("ANNEE", F.col("mean").alias("mean_close")),
+        "monthly_mean_trend": monthly_trend(facts),
+        "yearly_close_histogram": distribution.histogram(facts.closes, by=by),
+        "yearly_close_density": distribution.density(facts.closes, by=by),
+        "yearly_box_stats": distribution.box_stats(facts.closes, by=by),
+        "yearly_box_outliers": distribution.box_outliers(rows, by=by, counted=facts.closes),
+        "top_codes_by_mean_close_per_year": top_codes(facts, TOP_CODES_PER_YEAR),
+        "most_frequent_codes": frequent_codes(facts, TOP_CODES_OVERALL),
+        "yearly_summary": figures.withColumnRenamed("count", "observations"),
+        "years_present": stats.years_present(facts.summary),
     }
     if report_dir:
         write_reports(reports, report_dir)

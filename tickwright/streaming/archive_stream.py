@@ -20,7 +20,7 @@ from tickwright.operators.delimited import REASON_NO_LINES
 from tickwright.plans import consolidate as plan
 from tickwright.schema import LAYOUT_CSV, QUOTE_COLUMNS
 from tickwright.sources import archive
-from tickwright.streaming.incremental import extract_files
+from tickwright.streaming.incremental import write_extraction
 from tickwright.streaming.segments import EXTRACTED, FILES, LEDGER, SegmentStore
 
 LANDING_BUCKETS = 256
@@ -63,9 +63,7 @@ def run_line_stream(
             landed = store.committed(LANDED, pending=batch_id).where(F.col("bucket").isin(buckets))
             touched_files = touched.select("file_path")
             lines = landed.join(touched_files, "file_path", "left_semi").select("file_path", "line_no", "raw")
-            extracted, ledger = extract_files(csv_routes.join(touched_files, "file_path", "left_semi"), lines)
-            store.write(EXTRACTED, batch_id, extracted)
-            store.write(LEDGER, batch_id, ledger)
+            write_extraction(store, batch_id, csv_routes.join(touched_files, "file_path", "left_semi"), lines)
             store.write(FILES, batch_id, touched_files.withColumn("modified_at", F.lit(None).cast("timestamp")))
         store.commit(batch_id)
         touched.unpersist()

@@ -25,12 +25,11 @@ from tickwright.streaming.segments import EXTRACTED, FILES, LEDGER, LISTING, Seg
 log = logging.getLogger(__name__)
 
 
-def extract_files(routes: DataFrame, lines: DataFrame):
-    """Extracted rows and ledger rows of the given routed files."""
+def write_extraction(store: SegmentStore, epoch: int, routes: DataFrame, lines: DataFrame) -> None:
+    """Extract the routed files once: write their rows, then the ledger of the written rows."""
     ex = plan.extract_archive(routes, lines)
-    extracted = ex.extracted()
-    ledger = ingest.ingest_ledger(routes, ex.line_counts(), extracted, ex.csv_plans)
-    return extracted, ledger
+    rows = store.write(EXTRACTED, epoch, ex.extracted())
+    store.write(LEDGER, epoch, ingest.ingest_ledger(routes, ex.line_counts(), rows, ex.csv_plans))
 
 
 def run_incremental(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str) -> int | None:
@@ -54,9 +53,7 @@ def run_incremental(spark: SparkSession, files: DataFrame, lines: DataFrame, sta
     epoch = store.next_epoch()
     routes = archive.route_sources(todo.select("file_path", "modified_at"))
     touched_lines = lines.join(todo.select("file_path"), "file_path", "left_semi")
-    extracted, ledger = extract_files(routes, touched_lines)
-    store.write(EXTRACTED, epoch, extracted)
-    store.write(LEDGER, epoch, ledger)
+    write_extraction(store, epoch, routes, touched_lines)
     store.write(FILES, epoch, todo.select("file_path", "modified_at"))
     store.write(LISTING, epoch, listing.select("file_path"))
     store.commit(epoch)

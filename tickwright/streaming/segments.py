@@ -42,8 +42,11 @@ class SegmentStore:
         self.root = root.rstrip("/")
         self.attempt = f"try-{uuid.uuid4().hex}"
 
-    def write(self, kind: str, epoch: int, df: DataFrame, partition_by: str | None = None) -> None:
-        df.write.parquet(f"{self.root}/{kind}/epoch={epoch}/attempt={self.attempt}", partitionBy=partition_by)
+    def write(self, kind: str, epoch: int, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write rows of this attempt at an epoch and return them as read back."""
+        path = f"{self.root}/{kind}/epoch={epoch}/attempt={self.attempt}"
+        df.write.parquet(path, partitionBy=partition_by)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def commit(self, epoch: int) -> None:
         """Make an epoch visible: its marker is the last thing written."""
