@@ -159,7 +159,8 @@ def test_decontamination_finds_changed_figures(spark):
     broken = question.replace("buys 12", "buys 40").replace("sells 12", "sells 41")
     rows = [(1, f"Before it. {question} and after"), (2, changed), (3, broken), (4, "nothing of the kind stands in this clean text at all"), (5, None), (6, "")]
     got = decontaminate.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, question), (8, None), (7, question)], "item_id long, text string"))
-    assert {r.doc_id: (r.item_ids, r.replaced) for r in got.collect()} == {1: ([7], False), 2: ([7], True)}
+    # The broken form still holds windows of the question word for word.
+    assert {r.doc_id: (r.item_ids, r.replaced) for r in got.collect()} == {1: ([7], False), 2: ([7], True), 3: ([7], False)}
 
 
 def test_tool_calls(spark):

@@ -11,6 +11,8 @@ rest or all the same one, while a footer or a menu stands beside many different
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ MIN_CONTEXTS = 3
 # Where the rest is the smaller part of a document, the document is a changed copy, unless
 # what it shares is a block of at most this many lines.
 SHORT_BLOCK = 3
+# A line with fewer letters in a row than this is punctuation or code, and no boilerplate.
+MIN_LETTERS = 3
 LOG2_REGISTERS = 12
 # Three standard errors of a sketch with 2**12 registers.
 ERROR = 3 * 1.04 / 2 ** (LOG2_REGISTERS / 2)
@@ -69,32 +73,44 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES, min_contexts
 
 
 def _keyed(docs: DataFrame, lines: Column) -> DataFrame:
-    """One row per line that is not blank, with its position in ``lines`` and two hashes."""
+    """One row per line that holds a word, with its position in ``lines`` and two hashes."""
     return (
         docs.where("text is not null")
         .select("doc_id", F.col("source").alias("site"), F.posexplode(lines).alias("pos", "line"))
-        .where("line <> ''")
+        .where(F.col("line").rlike(rf"\p{{L}}{{{MIN_LETTERS}}}"))
         .select("doc_id", "site", "pos", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2"))
     )
 
 
+def sites_needed(docs: DataFrame, share: float) -> int:
+    """A site threshold that follows the number of sites: a share of them, MIN_SITES at least."""
+    sites = docs.agg(F.count_distinct("source")).first()[0]
+    return max(MIN_SITES, math.ceil(share * sites))
+
+
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
     """Drop lines that stand on many sites from all documents.
 
     ``docs`` has ``doc_id``, ``text`` and ``source`` (the site); other columns are kept.
-    Lines are compared after trimming; blank lines are never removed. Adds ``lines_removed``.
-    A null text stays null; a null site counts as no site. Line order is unchanged.
+    Lines are compared after trimming; lines without a word, such as blanks and closing
+    brackets, are never removed. Adds ``lines_removed``, in place of a column of that name.
+    A null text stays null; a null site counts as no site. Line order is unchanged. Texts of
+    any length are read whole, repeated ids are treated as one document, and an empty table
+    gives no rows.
     """
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.trim(line))
     lines, once = _keyed(docs, trimmed), _keyed(docs, F.array_distinct(trimmed))
     common = broadcast_counted(boilerplate_lines(once, min_sites, min_contexts))
-    drops = lines.join(common, ["k1", "k2"], "left_semi").groupBy("doc_id").agg(F.collect_set("pos").alias("_drop"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_drop", i)), "\n")
+    drops = lines.join(common, ["k1", "k2"], "left_semi").groupBy("doc_id").agg(F.collect_set("pos").alias("at"))
+    # The positions travel under a name that no column of the documents has.
+    name = max([*docs.columns, "drops"], key=len) + "_"
+    at = F.col(f"`{name}`")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(at, i)), "\n")
     return (
-        docs.join(drops, "doc_id", "left")
-        .withColumn("text", F.when(F.col("_drop").isNull(), F.col("text")).otherwise(kept))
-        .withColumn("lines_removed", F.when(F.col("_drop").isNull(), 0).otherwise(F.size("_drop")))
-        .drop("_drop")
+        docs.join(drops.withColumnRenamed("at", name), "doc_id", "left")
+        .withColumn("text", F.when(at.isNull(), F.col("text")).otherwise(kept))
+        .withColumn("lines_removed", F.when(at.isNull(), 0).otherwise(F.size(at)))
+        .drop(name)
     )
 
 
