@@ -208,6 +208,11 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     return _run(docs, vocabulary, lambda _, ids: (ids,), "doc_id long, ids array<int>")
 
 
+def tokenize_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """(doc_id, ids, text) of every row, with the text decoded from its own tokens."""
+    return _run(docs, vocabulary, lambda e, ids: (ids, e.decode(ids)), "doc_id long, ids array<int>, text string")
+
+
 def round_trip_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, n_tokens, text) with the text decoded from its own tokens."""
     return _run(docs, vocabulary, lambda e, ids: (len(ids), e.decode(ids)), "doc_id long, n_tokens long, text string")
