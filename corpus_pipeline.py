@@ -1,7 +1,9 @@
 """The corpus pipeline: from raw documents to clean, tokenizer-safe training text.
 
 Each stage takes (spark, docs, data folder) and returns a DataFrame; its result is written
-as Parquet and read again as the next stage's documents.
+as Parquet and read again as the next stage's documents. A null text passes as an empty one,
+repeated rows count as one document each time, and an empty table gives an empty result.
+Columns that documents have beyond the usual five are left out.
 """
 
 from __future__ import annotations
@@ -40,8 +42,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every document; returns doc_id and its token ids."""
-    return bpe.encode_documents(docs, bpe.read_vocabulary())
+    """Encode every document and decode it again; returns doc_id, its token ids and their text."""
+    return bpe.tokenize_documents(docs, bpe.read_vocabulary())
 
 
 STAGES = [
@@ -49,7 +51,7 @@ STAGES = [
     ("line dedup", drop_boilerplate),
     ("n-gram Jaccard join", drop_near_duplicates),
     ("benchmark decontamination", drop_contaminated),
-    ("BPE encoding", tokenize),
+    ("BPE encoding and decoding", tokenize),
 ]
 
 
