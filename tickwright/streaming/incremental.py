@@ -13,7 +13,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwright.operators import ingest
 from tickwright.plans import consolidate as plan
