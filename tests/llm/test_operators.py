@@ -42,7 +42,7 @@ def test_ngram_join_equals_brute_force(spark):
                 copy[rng.randrange(len(copy))] = rng.choice(vocabulary)
             texts.append(" ".join(copy).upper() if rng.random() < 0.2 else " ".join(copy))
     docs = spark.createDataFrame(list(enumerate(texts, 5)), "doc_id long, text string")
-    for words, percent in ((3, 90), (5, 80)):
+    for words, percent in ((3, 90), (5, 80), (2, 50), (1, 25)):
         sets = {}
         for doc_id, text in enumerate(texts, 5):
             w = re.findall(r"[^ \t-\r]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
@@ -54,6 +54,17 @@ def test_ngram_join_equals_brute_force(spark):
     assert ngram_join.join_similar(docs.limit(0)).count() == 0
 
 
+def test_links_settled_by_a_leading_set():
+    rng = np.random.default_rng(4)
+    for percent in (25, 50, 80, 90, 100):
+        for _ in range(40):
+            base = np.arange(60, dtype=np.uint64)
+            sets = [np.sort(rng.choice(base, rng.integers(max(1, 60 * percent // 130), 61), replace=False)) for _ in range(30)]
+            links = [(a, b) for a, b in itertools.combinations(range(30), 2) if 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))]
+            left, right = ngram_join.connecting_links(sets, percent)
+            assert components(range(30), zip(left.tolist(), right.tolist(), strict=True)) == components(range(30), links)
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [None, [], [0.0] * 8, [1.0, None] + [0.0] * 6, [float("nan")] * 8, [float("inf")] * 8, [1.0, 2.0]]

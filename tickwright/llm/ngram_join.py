@@ -6,7 +6,9 @@
   shingles than there are blocks, so they agree on at least one; all entries of lists for
   other contents of a block are skipped unread.
 * A set that is highly similar to another takes over its candidates: candidate lists that
-  share such sets form one candidate group. Only within a group are sets compared exactly.
+  share such sets form one candidate group.
+* Within a group a leading set is compared with all others. Their distances to it settle the
+  answers of the sets close to it; only the others are compared again.
 """
 
 from __future__ import annotations
@@ -18,15 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwright.llm.blocks import each_unit, in_units, link_batch
+from tickwright.llm.blocks import LINKS, each_unit, in_units, link_batch, spanning_links
 from tickwright.llm.common import broadcast_counted, connected_components, load, stored
 from tickwright.llm.hashing import mix, shingle_sets
 
 # Sets within a factor of this size are indexed with the same number of blocks.
 SIZE_STEP = 1.5
-# Bits in which the 256-bit sketches of two sets may differ. Sets with a similarity of 0.8
-# differ in about 39 bits with a standard deviation of 6, so none is missed.
-MAX_SKETCH_BITS = 84
+SKETCH_BITS = 256
+# A leading set is worth its comparisons while it settles this share of the open sets.
+SETTLED_SHARE = 1 / 8
 LIST_BLOCK = 2048
 SET_BLOCK = 256
 _U = np.uint64
@@ -44,8 +46,9 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     its empty ones.
     """
     out, size = [], len(shingles)
-    level = int(math.log(size) / math.log(SIZE_STEP) + 1e-9)
-    levels = [level, level + 1] if size * 100 >= percent * SIZE_STEP ** (level + 1) else [level]
+    level = lambda n: int(math.log(n) / math.log(SIZE_STEP) + 1e-9)
+    # The larger of two linked sets decides the level at which they meet.
+    levels = range(level(size), level(size * 100 / percent) + 1)
     content = np.concatenate((np.zeros(1, _U), np.cumsum(mix(shingles), dtype=_U)))
     for level in levels:
         differ = int((100 - percent) / (100 + percent) * 2 * SIZE_STEP ** (level + 1) + 1e-6)
@@ -60,6 +63,16 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, _U)
 
 
+def sketch_bits(percent: int) -> int:
+    """Bits in which the sketches of two linked sets may differ.
+
+    A bit differs with the chance that a random plane parts the two sets; eight standard
+    deviations beyond the mean leave out no linked pair.
+    """
+    chance = math.acos(2 * percent / (100 + percent)) / math.pi
+    return int(SKETCH_BITS * chance + 8 * math.sqrt(SKETCH_BITS * chance * (1 - chance)))
+
+
 def sketch(shingles: np.ndarray) -> bytes:
     """256 bits that differ the more, the less similar two sets are."""
     votes = [np.unpackbits(mix(shingles ^ _U(k)).view(np.uint8)).reshape(-1, 64).sum(0, dtype=np.int32) for k in range(1, 5)]
@@ -96,7 +109,7 @@ def profile_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(apply, "doc_id long, n long, class long, sketch binary, keys array<long>")
 
 
-def _similar_sketches(unit: pa.Table) -> pa.RecordBatch | None:
+def _similar_sketches(unit: pa.Table, bits_apart: int) -> pa.RecordBatch | None:
     ids, first = np.unique(unit.column("class").to_numpy(), return_index=True)
     if len(ids) < 2:
         return None
@@ -104,7 +117,7 @@ def _similar_sketches(unit: pa.Table) -> pa.RecordBatch | None:
     distance = np.zeros((len(ids), len(ids)), dtype=np.uint16)
     for k in range(4):
         distance += np.bitwise_count(bits[:, None, k] ^ bits[None, :, k])
-    return link_batch(ids, distance <= MAX_SKETCH_BITS)
+    return link_batch(ids, distance <= bits_apart)
 
 
 def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -126,13 +139,49 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
+def connecting_links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links (left, right) that connect the same sets as all pairs at the threshold do.
+
+    The Jaccard distance obeys the triangle inequality. A set linked with the leading set
+    and too close to it to reach any set beyond the threshold has no link that the leading
+    set does not replace, so it is settled without being compared with anything else.
+    """
+    limit, sizes = 1 - percent / 100, np.array([len(s) for s in sets])
+    everything = np.concatenate(sets)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    open_sets, found = np.arange(len(sets)), []
+    while len(open_sets) > 1:
+        lead = open_sets[np.argmax(sizes[open_sets])]
+        at = np.minimum(np.searchsorted(sets[lead], everything), sizes[lead] - 1)
+        shared = np.bincount(owner[sets[lead][at] == everything], minlength=len(sets))[open_sets]
+        union = sizes[open_sets] + sizes[lead] - shared
+        linked, distance = 100 * shared >= percent * union, 1 - shared / union
+        found.append((np.full(linked.sum(), lead), open_sets[linked]))
+        if linked.all():
+            open_sets = open_sets[:0]
+            break
+        settled = (linked & (distance < distance[~linked].min() - limit - 1e-9)) | (open_sets == lead)
+        open_sets = open_sets[~settled]
+        kept = np.isin(owner, open_sets)
+        everything, owner = everything[kept], owner[kept]
+        if settled.mean() < SETTLED_SHARE:
+            break
+    if len(open_sets) > 1:
+        shared, size = _shared_counts([sets[i] for i in open_sets]), sizes[open_sets]
+        left, right = np.nonzero(np.triu(100 * shared >= percent * (size[:, None] + size[None, :] - shared), 1))
+        found.append((open_sets[left], open_sets[right]))
+    left, right = (np.concatenate(side) for side in zip(*found, strict=True))
+    return spanning_links(len(sets), left, right)
+
+
 def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Words are runs of non-blank characters, A-Z taken as a-z; a document with fewer words
     has its whole sequence as one shingle. Returns doc_id, n_shingles and component_id (the
     smallest doc_id reachable by links, itself included) for every row. Null and empty
-    texts have no shingles and link with nothing. Rows must have a doc_id.
+    texts have no shingles and link with nothing. Repeated texts are compared once. Rows must
+    have a doc_id; ``percent`` may be 1 to 100.
     """
     profile = stored(profile_sets(docs, words, percent), "set-profiles")
     # Similar sets share many blocks, so many lists have the same members. Such lists are
@@ -151,8 +200,9 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     )
     live = stored(live, "shared-lists")
     sketches = profile.where("sketch is not null").join(live.select("class").distinct(), "class", "left_semi").groupBy("class").agg(F.min("sketch").alias("sketch"))
+    apart = sketch_bits(percent)
     entries = in_units(live.join(sketches, "class"), "key", "class", "entries", LIST_BLOCK).select("unit", "class", "sketch")
-    groups = connected_components(each_unit(entries, _similar_sketches, "a long, b long"))
+    groups = connected_components(each_unit(entries, lambda unit: _similar_sketches(unit, apart), "a long, b long"))
     groups = groups.withColumnRenamed("node", "class").withColumnRenamed("component", "group")
 
     first = stored(profile.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first_id")), "set-classes")
@@ -170,9 +220,8 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
             return None
         column = unit.column("shingles")
         sets = [np.frombuffer(column[i].as_py(), dtype=_U) for i in at.tolist()]
-        sizes = np.array([len(s) for s in sets])
-        shared = _shared_counts(sets)
-        return link_batch(ids, 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared))
+        left, right = connecting_links(sets, percent)
+        return pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[right])], schema=LINKS) if len(left) else None
 
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "class", "group", "members")
     sets = texts.mapInArrow(with_sets, "class long, group long, members long, shingles binary")
