@@ -192,6 +192,29 @@ def test_tool_calls(spark):
     assert got["b"].message == '{"arguments":{"x":1,"y":2},"id":"b","name":"add","result":"3"}'
 
 
+def test_canonical_json(spark):
+    same = ["100", "1e2", "100.0", "1E+2", "1000e-1"]
+    other = {
+        "-0.0": "0", "0.10": "0.1", "-12.50": "-12.5", "1e-3": "0.001", "12345678901234567890": "12345678901234567890", "1.5e20": "150000000000000000000",
+        '{"b": [1.0, -2], "a": "1.0 \\\\ \\" 1e2"}': '{"a":"1.0 \\\\ \\" 1e2","b":[1,-2]}', "[]": "[]", "true": "true", "null": "null", f'"{"x1.0" * 50_000}"': f'"{"x1.0" * 50_000}"',
+    }
+    want = {text: "100" for text in same} | other
+    rows = spark.createDataFrame([(text,) for text in want], "text string").select("text", tool_chat.canonical_json(F.try_parse_json("text")).alias("json"))
+    assert dict(rows.collect()) == want
+
+
+def test_whole_numbers_are_integers_and_results_repeat(spark):
+    # Calls made up for the test.
+    given = {"a": "1.0", "b": "1e2", "c": "12345678901234567890", "d": "1.5", "e": '"1"', "f": "null"}
+    calls = spark.createDataFrame([(1, 0, k, "add", f'{{"x":{v}}}', []) for k, v in given.items()], "conv_id long, turn long, call_id string, tool string, arguments string, needs array<string>")
+    results = spark.createDataFrame([(1, k, r) for k in given for r in ("2", "1", "1")], "conv_id long, call_id string, content string")
+    schemas = spark.createDataFrame([("add", "x", "integer", True)], "tool string, parameter string, type string, required boolean")
+    got = {r.call_id: (r.status, r.message) for r in tool_chat.link_tool_calls(calls, results, schemas).collect()}
+    assert {k: s for k, (s, _) in got.items()} == {"a": "ok", "b": "ok", "c": "ok", "d": "wrong_type", "e": "wrong_type", "f": "wrong_type"}
+    assert got["b"][1] == '{"arguments":{"x":100},"id":"b","name":"add","result":"1"}'
+    assert tool_chat.link_tool_calls(calls.limit(0), results, schemas).count() == 0
+
+
 def test_toxicity_points_at_the_sentence(spark):
     # Sentences made up for the test; "grob" stands for an offensive word.
     rng = random.Random(2)

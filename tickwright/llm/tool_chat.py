@@ -2,26 +2,51 @@
 
 Calls and results are hash-joined by identifier, ordered so that a call follows every
 call whose result it uses, checked against the tools' parameter schemas, and written as
-JSON with sorted keys and no blanks. Each output row is one call with its result, so a
+JSON with sorted keys, no blanks and one form per number. Each output row is one call with its result, so a
 conversation of any length is never gathered in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.common import broadcast_counted, stored
 
-# JSON types of a schema and the variant types that satisfy them.
+# JSON types of a schema and the canonical values that satisfy them.
 TYPE_PATTERNS = {
-    "string": "^STRING$",
-    "integer": "^BIGINT$",
-    "number": "^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$",
-    "boolean": "^BOOLEAN$",
-    "object": "^OBJECT.*",
-    "array": "^ARRAY.*",
+    "string": '^"',
+    "integer": "^-?[0-9]+$",
+    "number": "^-?[0-9]",
+    "boolean": "^(true|false)$",
+    "object": r"^\{",
+    "array": r"^\[",
 }
+# A string, a number or what stands between them. Possessive, so that long strings need no stack.
+JSON_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++'
+NUMBER = r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?$"
+
+
+def canonical_number(token: Column) -> Column:
+    """A JSON number written out: no exponent, no needless zero, no minus before zero."""
+    part = lambda k: F.regexp_extract(token, NUMBER, k)
+    digits, point = F.concat(part(2), part(3)), F.length(part(2)) + F.coalesce(part(4).try_cast("int"), F.lit(0))
+    # Zeros on both sides put the decimal point inside the digits.
+    before, after = F.greatest(-point, F.lit(0)), F.greatest(point - F.length(digits), F.lit(0))
+    padded = F.concat(F.repeat(F.lit("0"), before), digits, F.repeat(F.lit("0"), after))
+    whole = F.regexp_replace(F.left(padded, point + before), "^0+", "")
+    fraction = F.regexp_replace(F.substring(padded, point + before + 1, F.length(padded)), "0+$", "")
+    number = F.concat(F.when(whole == "", "0").otherwise(whole), F.when(fraction == "", "").otherwise(F.concat(F.lit("."), fraction)))
+    return F.when(number == "0", number).otherwise(F.concat(part(1), number))
+
+
+def canonical_json(value: Column) -> Column:
+    """A variant as JSON text with sorted keys, no blanks and canonical numbers.
+
+    Numbers of up to 38 digits without an exponent are exact; others are read as doubles.
+    """
+    tokens = F.regexp_extract_all(F.to_json(value), F.lit(JSON_TOKEN), F.lit(0))
+    return F.array_join(F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]+[.eE]|^-0"), canonical_number(t)).otherwise(t)), "")
 
 
 def order_calls(calls: DataFrame) -> DataFrame:
@@ -61,6 +86,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     holds of: invalid_json, unknown_tool, missing_argument, unknown_argument, wrong_type,
     unordered (a need that is missing or circular), no_result, ok. Rows whose conv_id or
     call_id is null are dropped, as nothing can be linked to them; equal rows count once.
+    Whole numbers pass as integers in any form and size (``1e2``, ``1.0``). Without calls the
+    result is empty.
     Sort by conv_id, turn, step and call_id to read a conversation in order.
     """
     calls = calls.where("conv_id is not null and call_id is not null").select("conv_id", "turn", "call_id", "tool", "arguments", "needs").distinct()
@@ -81,7 +108,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     names = F.map_keys("given")
     wrong = F.exists(
         F.map_entries("given"),
-        lambda e: ~F.coalesce(F.regexp(F.schema_of_variant(e["value"]), F.element_at(pattern, F.element_at(F.col("types"), e["key"]))), F.lit(False)),
+        lambda e: ~F.coalesce(F.regexp(canonical_json(e["value"]), F.element_at(pattern, F.element_at(F.col("types"), e["key"]))), F.lit(False)),
     )
     status = (
         F.when(F.col("given").isNull(), "invalid_json")
@@ -93,7 +120,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         .when(F.col("answered").isNull(), "no_result")
         .otherwise("ok")
     )
-    call = F.struct(
-        F.when(F.col("given").isNotNull(), F.col("parsed")).alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"), F.col("content").alias("result")
-    )
-    return linked.select("conv_id", "turn", "step", "call_id", status.alias("status"), F.to_json(call).alias("message"))
+    # The keys "arguments", "id", "name" and "result" are in order; null values are left out.
+    rest = F.to_json(F.struct(F.col("call_id").alias("id"), F.col("tool").alias("name"), F.col("content").alias("result")))
+    arguments = F.when(F.col("given").isNotNull(), F.concat(F.lit('"arguments":'), canonical_json(F.col("parsed")), F.lit(",")))
+    message = F.concat(F.lit("{"), F.coalesce(arguments, F.lit("")), F.substring(rest, 2, 2**31 - 1))
+    return linked.select("conv_id", "turn", "step", "call_id", status.alias("status"), message.alias("message"))
