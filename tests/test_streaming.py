@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickwright import jobs
 from tickwright.schema import ARCHIVE_LINES_SCHEMA, RAW_QUOTE_SCHEMA
 from tickwright.sources import tables
-from tickwright.streaming import archive_stream, incremental, quotes_stream
+from tickwright.streaming import archive_stream, incremental, quotes_stream, segments
 
 
 def _bag(df):
@@ -85,11 +85,32 @@ def test_line_stream_with_late_lines_and_restart(spark, sf0001, scratch):
         for n in batch:
             os.replace(n, os.path.join(incoming, os.path.basename(n)))
         stream = spark.readStream.schema(ARCHIVE_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(incoming)
-        archive_stream.run_line_stream(spark, stream, files, state)
+        archive_stream.run_line_stream(spark, stream, files, state, compact_every=2)
+    assert os.path.isdir(f"{state}/store/_compactions")
     assert _bag(archive_stream.streamed_quotes(spark, state)) == _bag(jobs.consolidate_archive(spark, sf0001))
     assert _bag(archive_stream.streamed_ledger(spark, files, state)) == _bag(jobs.ingest_ledger(spark, sf0001))
 
 
+def test_compacted_epochs_hold_what_counts(spark, scratch):
+    rows = lambda epoch, *paths: spark.createDataFrame([(p, f"{p}{epoch}") for p in paths], "file_path string, value string")
+    for epoch, paths in enumerate([("a", "b"), ("a",), ("c", "b"), ("b",), ("a", "c")]):
+        store = segments.SegmentStore(spark, scratch)
+        for kind in ("log", "rows", segments.FILES):
+            store.write(kind, epoch, rows(epoch, *paths))
+        store.commit(epoch)
+        # An attempt that was never committed, and one that repeats the last epoch.
+        segments.SegmentStore(spark, scratch).write("log", epoch + 1, rows(99, "a"))
+        assert store.compact({"log": None}, {"rows": None, segments.FILES: None}, every=2) == {2: 1, 4: 3}.get(epoch)
+        repeated = segments.SegmentStore(spark, scratch)
+        repeated.write("log", epoch, rows(epoch, *paths))
+        found = lambda df: sorted(r.value for r in df.collect())
+        assert found(repeated.committed("log", pending=epoch)) == found(store.committed("log"))
+    assert found(store.committed("log")) == ["a0", "a1", "a4", "b0", "b2", "b3", "c2", "c4"]
+    assert found(store.current("rows")) == ["a4", "b3", "c4"]
+    kept = spark.read.parquet(f"{scratch}/_compactions-rows/upto=3")
+    assert found(kept) == ["b3"]
+
+
 def test_incremental_runs_redelivery_and_idle_run(spark, sf0001, scratch):
     files = tables.archive_files(spark, sf0001).persist()
     lines = tables.archive_lines(spark, sf0001)

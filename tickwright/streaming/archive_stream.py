@@ -21,7 +21,7 @@ from tickwright.plans import consolidate as plan
 from tickwright.schema import LAYOUT_CSV, QUOTE_COLUMNS
 from tickwright.sources import archive
 from tickwright.streaming.incremental import write_extraction
-from tickwright.streaming.segments import EXTRACTED, FILES, LEDGER, SegmentStore
+from tickwright.streaming.segments import COMPACT_EVERY, EXTRACTED, FILES, LEDGER, SegmentStore
 
 LANDING_BUCKETS = 256
 LANDED = "landed_csv_lines"
@@ -45,8 +45,12 @@ def run_line_stream(
     files: DataFrame,
     state_dir: str,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ):
-    """Start (and, with ``available_now``, finish) the archive-line stream."""
+    """Start (and, with ``available_now``, finish) the archive-line stream.
+
+    Once ``compact_every`` batches have gathered, they are written again as one table.
+    """
     store = SegmentStore(spark, f"{state_dir}/store")
     text_routes, csv_routes = _routes(files)
 
@@ -66,6 +70,8 @@ def run_line_stream(
             write_extraction(store, batch_id, csv_routes.join(touched_files, "file_path", "left_semi"), lines)
             store.write(FILES, batch_id, touched_files.withColumn("modified_at", F.lit(None).cast("timestamp")))
         store.commit(batch_id)
+        added = {TEXT_ROWS: None, TEXT_LINES: None, LANDED: "bucket"}
+        store.compact(added, replaced={EXTRACTED: None, LEDGER: None, FILES: None}, every=compact_every)
         touched.unpersist()
 
     writer = lines_stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{state_dir}/checkpoint")

@@ -19,7 +19,7 @@ from tickwright.plans import consolidate as plan
 from tickwright.schema import QUOTE_COLUMNS
 from tickwright.session import stored
 from tickwright.sources import archive
-from tickwright.streaming.segments import EXTRACTED, FILES, LEDGER, LISTING, SegmentStore
+from tickwright.streaming.segments import COMPACT_EVERY, EXTRACTED, FILES, LEDGER, LISTING, SegmentStore
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +31,11 @@ def write_extraction(store: SegmentStore, epoch: int, routes: DataFrame, lines:
     store.write(LEDGER, epoch, ingest.ingest_ledger(routes, ex.line_counts(), rows, ex.csv_plans))
 
 
-def run_incremental(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str) -> int | None:
-    """One run: commit the files whose (path, modified_at) is new. Returns the epoch, or None."""
+def run_incremental(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str, compact_every: int = COMPACT_EVERY) -> int | None:
+    """One run: commit the files whose (path, modified_at) is new. Returns the epoch, or None.
+
+    Once ``compact_every`` epochs have gathered, they are written again as one table.
+    """
     store = SegmentStore(spark, state_dir)
     listing = archive.require_sources(archive.list_sources(files))
     versions = store.file_versions()
@@ -57,6 +60,7 @@ def run_incremental(spark: SparkSession, files: DataFrame, lines: DataFrame, sta
     store.write(LISTING, epoch, listing.select("file_path"))
     store.commit(epoch)
     log.info("committed epoch %d", epoch)
+    store.compact(added={LEDGER: None}, replaced={EXTRACTED: None, FILES: None}, every=compact_every)
     return epoch
 
 

@@ -8,6 +8,11 @@ which hold the same rows, one counts.
 
 Two kinds of tables live here: those whose epochs add up (``committed``), and those where
 a file's latest epoch replaces its earlier ones (``current``).
+
+Many small epochs are slow to read. ``compact`` writes what they hold as one table, without
+the rows that were replaced since; from then on readers take it instead of these epochs. The
+old epochs stay where they are: whoever owns the folder may remove them once no reader that
+started earlier is left.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ LEDGER = "ledger"
 FILES = "files"
 LISTING = "listing"
 COMMITS = "_commits"
+COMPACTIONS = "_compactions"
+COMPACT_EVERY = 50
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -65,8 +72,42 @@ class SegmentStore:
         last = self.last_epoch()
         return 0 if last is None else last + 1
 
+    def _compaction(self) -> tuple[int, str] | None:
+        """Last epoch that the newest compaction holds, and its folder name."""
+        markers = read_or_none(self.spark, f"{self.root}/{COMPACTIONS}")
+        return None if markers is None else tuple(markers.agg(F.max(F.struct("upto", "attempt")).alias("m")).select("m.*").first())
+
+    def compact(self, added: dict[str, str | None], replaced: dict[str, str | None], every: int = COMPACT_EVERY) -> int | None:
+        """Write the epochs before the last one as one table per kind, once ``every`` have gathered.
+
+        ``added`` and ``replaced`` name the kinds whose epochs add up and those where a file's
+        latest epoch counts, each with its partition column or None. Returns the last epoch
+        taken in, or None. The last epoch stays apart, as a restarted stream may repeat it.
+        """
+        last, before = self.last_epoch(), self._compaction()
+        if last is None or last - 1 - (before[0] if before else -1) < every:
+            return None
+        folder = f"upto={last - 1}/attempt={self.attempt}"
+        for kind, partition in (added | replaced).items():
+            rows = self.current(kind) if kind in replaced else self.committed(kind)
+            if rows is not None:
+                # Rebalancing merges small files and splits the rows of a very large bucket.
+                rows = rows.where(F.col("epoch") < last).hint("rebalance", *filter(None, [partition]))
+                rows.write.parquet(f"{self.root}/{COMPACTIONS}-{kind}/{folder}", partitionBy=partition)
+        self.spark.range(1).write.parquet(f"{self.root}/{COMPACTIONS}/{folder}")
+        return last - 1
+
     def committed(self, kind: str, pending: int | None = None) -> DataFrame | None:
         """Rows of ``kind`` from all committed epochs, and from this attempt at epoch ``pending``."""
+        compaction = self._compaction()
+        if compaction is None:
+            return self._epochs(kind, -1, pending)
+        upto, attempt = compaction
+        old = read_or_none(self.spark, f"{self.root}/{COMPACTIONS}-{kind}/upto={upto}/attempt={attempt}")
+        new = self._epochs(kind, upto, pending)
+        return old if new is None else new if old is None else old.unionByName(new)
+
+    def _epochs(self, kind: str, after: int, pending: int | None) -> DataFrame | None:
         visible = self._commits()
         if pending is not None:
             own = self.spark.range(1).select(F.lit(pending).alias("epoch"), F.lit(self.attempt).alias("attempt"))
@@ -74,7 +115,7 @@ class SegmentStore:
         rows = read_or_none(self.spark, f"{self.root}/{kind}")
         if visible is None or rows is None:
             return None
-        return rows.join(visible, ["epoch", "attempt"], "left_semi").drop("attempt")
+        return rows.where(F.col("epoch") > after).join(visible, ["epoch", "attempt"], "left_semi").drop("attempt")
 
     def latest(self, kind: str) -> DataFrame | None:
         """Rows of ``kind`` from the last committed epoch."""
