@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -245,3 +246,21 @@ def test_license_notices_in_comments():
             comment = "".join(f"{sign}{' '.join(words[i : i + 7])}\n" for i in range(0, len(words), 7))
             data = np.frombuffer(f"code = 1\n{comment}more()".encode(), np.uint8)
             assert name in {hit[1] for hit in license_scan.scan_slice(data, np.array([0, len(data)]), index)}
+
+
+def test_whole_licenses_and_identifiers():
+    index = license_scan.template_index(license_scan.TEMPLATES)
+
+    def found(text):
+        data = np.frombuffer(text.encode(), np.uint8)
+        return {hit[1] for hit in license_scan.scan_slice(data, np.array([0, len(data)]), index)}
+
+    assert found("# SPDX-License-Identifier: Apache-2.0\nimport os") == {"SPDX-Apache-2.0"}
+    assert found("/* SPDX-License-Identifier: GPL-2.0-or-later */") == {"SPDX-GPL-2.0-or-later"}
+    assert found("This file is licensed under the MIT license.") == {"MIT-file"}
+    # Debian and its relatives keep whole license texts in this folder.
+    folder = Path("/usr/share/common-licenses")
+    texts = {"Apache-2.0": "Apache-2.0-text", "GPL-2": "GPL-2.0-text", "GPL-3": "GPL-3.0-text", "LGPL-2.1": "LGPL-2.1-text", "LGPL-3": "LGPL-3.0-text", "MPL-2.0": "MPL-2.0-text", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0-text"}
+    for file, name in texts.items():
+        if (folder / file).exists():
+            assert {n for n in found((folder / file).read_text()) if n in texts.values()} == {name}

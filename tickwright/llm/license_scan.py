@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwright.llm.common import load
 from tickwright.llm.hashing import mix, shingle_hashes, text_slices, word_hashes
 
-# License notices as commonly printed in files, and short licenses as a whole.
+# License notices as commonly printed in files, short licenses as a whole, and of long licenses
+# a passage that no other license holds.
 TEMPLATES = {
     "MIT": "Released under the MIT License.",
     "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
@@ -40,7 +41,24 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "all-rights-reserved": "All rights reserved.",
+    "MIT-file": "This file is licensed under the MIT license.",
+    "LGPL-notice": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "BSD-3-Clause": "may be used to endorse or promote products derived from this software without specific prior written permission",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "Apache-2.0-text": "\"License\" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.",
+    "GPL-2.0-text": "This License applies to any program or other work which contains a notice placed by the copyright holder saying it may be distributed under the terms of this General Public License.",
+    "GPL-3.0-text": "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+    "LGPL-2.1-text": "This License Agreement applies to any software library or other program which contains a notice placed by the copyright holder or other authorized party saying it may be distributed",
+    "LGPL-3.0-text": "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below.",
+    "MPL-2.0-text": "\"Covered Software\" means Source Code Form to which the initial Contributor has attached the notice in Exhibit A",
+    "CC0-1.0-text": "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights",
 }
+# Licenses whose one-line identifiers are found, as the SPDX list names them.
+SPDX_IDENTIFIERS = [
+    "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later",
+    "ISC", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MPL-2.0",
+]
+TEMPLATES |= {f"SPDX-{name}": f"SPDX-License-Identifier: {name}" for name in SPDX_IDENTIFIERS}
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 # A window of up to twice a notice's length that holds 80 % of it has a Jaccard similarity
@@ -103,7 +121,7 @@ def scan_slice(data: np.ndarray, offsets: np.ndarray, index: dict) -> list[tuple
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
     """License notices in every text: doc_id, license, containment and about which word they start at.
 
-    Documents without a notice, and null or empty texts, give no row.
+    Documents without a notice, and null or empty texts, give no row; repeated rows each give theirs.
     """
     index = template_index(templates or TEMPLATES)
 
