@@ -139,6 +139,12 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
+def _common(one: np.ndarray, other: np.ndarray) -> int:
+    """Size of the intersection of two sorted sets."""
+    at = np.minimum(np.searchsorted(one, other), len(one) - 1)
+    return int((one[at] == other).sum())
+
+
 def connecting_links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links (left, right) that connect the same sets as all pairs at the threshold do.
 
@@ -147,13 +153,10 @@ def connecting_links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray,
     set does not replace, so it is settled without being compared with anything else.
     """
     limit, sizes = 1 - percent / 100, np.array([len(s) for s in sets])
-    everything = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), sizes)
     open_sets, found = np.arange(len(sets)), []
     while len(open_sets) > 1:
         lead = open_sets[np.argmax(sizes[open_sets])]
-        at = np.minimum(np.searchsorted(sets[lead], everything), sizes[lead] - 1)
-        shared = np.bincount(owner[sets[lead][at] == everything], minlength=len(sets))[open_sets]
+        shared = np.array([_common(sets[lead], sets[i]) for i in open_sets])
         union = sizes[open_sets] + sizes[lead] - shared
         linked, distance = 100 * shared >= percent * union, 1 - shared / union
         found.append((np.full(linked.sum(), lead), open_sets[linked]))
@@ -162,8 +165,6 @@ def connecting_links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray,
             break
         settled = (linked & (distance < distance[~linked].min() - limit - 1e-9)) | (open_sets == lead)
         open_sets = open_sets[~settled]
-        kept = np.isin(owner, open_sets)
-        everything, owner = everything[kept], owner[kept]
         if settled.mean() < SETTLED_SHARE:
             break
     if len(open_sets) > 1:
