@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickwright import jobs
-from tickwright.plans.consolidate import NoRowsExtracted
+from tickwright.plans.consolidate import NoRowsExtracted, extract_archive
+from tickwright.schema import LAYOUT_CSV, LAYOUT_LEGACY, LAYOUT_REVISED
+from tickwright.sources import archive, tables
 from tickwright.sources.archive import NoSourceFiles
 
 BULLETIN = "SEANCE GROUPE CODE VALEUR\n05/01/2015 11 X9 OMEGA 1,5 2,5 1,0 3,0 10 2 25,0\nnotes"
@@ -44,3 +47,18 @@ def test_an_archive_without_quotes_fails(spark, tmp_path):
         jobs.consolidate_archive(spark, write_archive(spark, tmp_path / "a", {"a_2015.txt": "notes"}))
     with pytest.raises(NoSourceFiles):
         jobs.consolidate_archive(spark, write_archive(spark, tmp_path / "b", {"a.pdf": "notes"}))
+
+
+def test_reading_bulletins_stays_compilable(spark, tmp_path):
+    """The JVM never compiles a method of more than 8,000 bytes, which makes each line several times as slow."""
+    data_dir = write_archive(spark, tmp_path, {"a_2015.txt": BULLETIN, "b_2022.csv": EXPORT})
+    routes = archive.route_sources(tables.archive_files(spark, data_dir)).where(F.col("layout") != LAYOUT_CSV)
+    quotes = extract_archive(routes, tables.archive_lines(spark, data_dir)).quotes([LAYOUT_LEGACY, LAYOUT_REVISED])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        stages = quotes._jdf.queryExecution().debug().codegenToSeq()
+        sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sizes and max(sizes) <= 8000

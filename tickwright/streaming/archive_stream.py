@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickwright.operators import ingest
 from tickwright.operators.delimited import REASON_NO_LINES
 from tickwright.plans import consolidate as plan
-from tickwright.schema import LAYOUT_CSV, QUOTE_COLUMNS
+from tickwright.schema import LAYOUT_CSV, LAYOUT_LEGACY, LAYOUT_REVISED, QUOTE_COLUMNS
 from tickwright.sources import archive
 from tickwright.streaming.incremental import write_extraction
 from tickwright.streaming.segments import COMPACT_EVERY, EXTRACTED, FILES, LEDGER, SegmentStore
@@ -56,11 +56,12 @@ def run_line_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         text = plan.extract_archive(text_routes, batch)
-        store.write(TEXT_ROWS, batch_id, text.extracted())
-        store.write(TEXT_LINES, batch_id, text.line_counts())
+        store.write(TEXT_ROWS, batch_id, text.quotes([LAYOUT_LEGACY, LAYOUT_REVISED]))
+        counts = archive.routed_lines(text_routes, batch).groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
+        store.write(TEXT_LINES, batch_id, counts)
         arrived = archive.routed_lines(csv_routes, batch)
         arrived = arrived.select("file_path", "line_no", "raw", _bucket(F.col("file_path")).alias("bucket"))
-        store.write(LANDED, batch_id, arrived, partition_by="bucket")
+        arrived = store.write(LANDED, batch_id, arrived, partition_by="bucket")
         touched = arrived.select("file_path", "bucket").distinct().persist()
         buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
         if buckets:
